@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..operators import attributes, cards, details, listings, snapshots
 from ..session import new_run_path
 from ..sources.csv_sinks import write_listings_csv
+from ..storage import VersionedTable
 from .crawl import Crawl
 
 
@@ -226,3 +227,34 @@ def listing_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checked_point(table.select(
         "item_url", F.col("attrs")["lat"].alias("lat_text"), F.col("attrs")["lon"].alias("lon_text")
     ))
+
+
+def merge_into_state(spark: SparkSession, state_path: str, incoming: DataFrame) -> DataFrame:
+    """Merge observations (or another state) into the stored state table.
+
+    The stored table at ``state_path`` is updated as a new version: a cell
+    changes only when the incoming write is newer by (fetched_at,
+    snapshot_id); new listings and keys are added; nothing is deleted.
+    Merging the same batch again yields an equal table.
+    """
+    table = VersionedTable(spark, state_path)
+    current = table.read()
+    if current is None:
+        merged = attributes.latest_write(incoming)
+    else:
+        merged = attributes.upsert_state(current, incoming)
+    table.write_version(merged)
+    return table.read()
+
+
+def listings_upsert_batch(spark: SparkSession, tables_dir: str, cutoff: int, state_path: str | None = None) -> DataFrame:
+    """Build the stored state from snapshots up to ``cutoff`` and merge the rest in.
+
+    Which URLs are listing pages is judged over the whole crawl.  The result
+    equals the attribute state over the whole table for any cutoff.
+    """
+    crawl = Crawl(spark, tables_dir)
+    obs = crawl.observations
+    state_path = state_path or new_run_path(spark, "listing_state")
+    merge_into_state(spark, state_path, obs.where(F.col("snapshot_id") <= cutoff))
+    return merge_into_state(spark, state_path, obs.where(F.col("snapshot_id") > cutoff))

@@ -51,3 +51,47 @@ def stored(spark: SparkSession, name: str, key: str, build) -> DataFrame:
     if not exists(spark, path.rstrip("/") + "/_SUCCESS"):
         build().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+class VersionedTable:
+    """A table updated in place as numbered versions under one folder.
+
+    Each update writes ``v=<n+1>`` next to the current version; readers take
+    the highest version whose write completed.  Nothing is deleted, so an
+    interrupted update leaves the previous version readable, and re-running
+    an idempotent update simply produces an equal newer version.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def versions(self) -> list[int]:
+        fs, jpath = _fs(self.spark, self.path)
+        if not fs.exists(jpath):
+            return []
+        out = []
+        for st in fs.listStatus(jpath):
+            name = st.getPath().getName()
+            if name.startswith("v=") and name[2:].isdigit():
+                if fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                    out.append(int(name[2:]))
+        return sorted(out)
+
+    def current_version(self) -> int | None:
+        v = self.versions()
+        return v[-1] if v else None
+
+    def read(self, schema=None) -> DataFrame | None:
+        v = self.current_version()
+        if v is None:
+            return None
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(f"{self.path}/v={v}")
+
+    def write_version(self, df: DataFrame, version: int | None = None) -> int:
+        if version is None:
+            current = self.current_version()
+            version = 1 if current is None else current + 1
+        df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
+        return version
