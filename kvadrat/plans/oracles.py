@@ -12,5 +12,15 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
+def _expand(sql: str, texts: dict[str, str]) -> str:
+    """Replace ``{{name}}`` with the (expanded) query of ``name.sql`` as a subquery."""
+    for name, text in texts.items():
+        token = "{{" + name + "}}"
+        if token in sql:
+            sql = sql.replace(token, "(" + _expand(text, texts) + ")")
+    return sql
+
+
 def oracle_queries() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    texts = {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    return {name: _expand(text, texts) for name, text in texts.items()}
