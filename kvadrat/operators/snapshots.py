@@ -128,6 +128,12 @@ def parse_snapshots(snapshots: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> Da
             yield pa.RecordBatch.from_arrays(cols, schema=arrow_out)
 
     src = snapshots.select("snapshot_id", "url", "fetched_at", "status", "html")
+    # Parsing is CPU-bound per page.  A large crawl is read in many splits
+    # already; only an input with fewer splits than cores (a small table in
+    # one row group) is spread out first, which costs one small shuffle.
+    cores = spark.sparkContext.defaultParallelism
+    if src.rdd.getNumPartitions() < cores:
+        src = src.repartition(cores)
     return src.mapInArrow(parse_batches, out_schema).dropDuplicates(["snapshot_id"])
 
 

@@ -11,11 +11,14 @@ dlat = degrees(1000 m / R) and dlon = dlat / cos(lat).
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.geo import BOX_DIST_M, box_dlat, box_dlon
-from .graph import connected_components
+from ..session import ship_package
 
 CELL_DEG = 0.01
 
@@ -56,19 +59,57 @@ def edges_in_boxes(points: DataFrame, nodes: DataFrame, edges: DataFrame, key: l
     return with_u.join(inside.withColumnRenamed("node_id", "v"), [*key, "v"])
 
 
+def _largest_component_in_box(edges: pd.DataFrame) -> pd.DataFrame:
+    """Union-find over one box's edges; keep the edges of its largest piece.
+
+    A box is at most 2 km across, so its edge list is bounded by the street
+    density of one neighbourhood, whatever the size of the whole network.
+    """
+    us = edges["u"].to_numpy()
+    vs = edges["v"].to_numpy()
+    nodes, inverse = np.unique(np.concatenate([us, vs]), return_inverse=True)
+    parent = list(range(len(nodes)))
+
+    def root(i):
+        while parent[i] != i:
+            parent[i] = parent[parent[i]]
+            i = parent[i]
+        return i
+
+    n = len(us)
+    for a, b in zip(inverse[:n], inverse[n:]):
+        ra, rb = root(a), root(b)
+        if ra != rb:
+            # nodes are sorted, so the smaller index is the smaller node id
+            parent[max(ra, rb)] = min(ra, rb)
+    roots = np.array([root(i) for i in range(len(nodes))])
+    sizes = np.bincount(roots, minlength=len(nodes))
+    best = int(np.lexsort((np.arange(len(nodes)), -sizes))[0])
+    keep = roots[inverse[:n]] == best
+    out = edges.loc[keep].copy()
+    out["component"] = nodes[best]
+    out["n_nodes"] = int(sizes[best])
+    return out
+
+
 def largest_component_edges(box_edges: DataFrame, key: list[str]) -> DataFrame:
     """Edges of the largest weakly connected component in each box.
 
     Largest = most nodes; ties go to the component holding the smallest node
-    id (its label).  Components of all boxes are found in one distributed
-    job with the box key as part of the node identity.
+    id, which also labels it.  One shuffle groups each box's edges (bounded
+    by the box area) for a vectorised union-find per box.
     """
-    labels = connected_components(box_edges.select(*key, F.col("u").alias("src"), F.col("v").alias("dst")), key)
-    sizes = labels.groupBy(*key, "component").agg(F.count(F.lit(1)).alias("size"))
-    best = sizes.groupBy(*key).agg(F.min(F.struct((-F.col("size")).alias("neg"), "component")).alias("b"))
-    kept = best.select(*key, F.col("b.component").alias("component"), (-F.col("b.neg")).alias("n_nodes"))
-    labelled = box_edges.join(labels.withColumnRenamed("node", "u"), [*key, "u"])
-    return labelled.join(kept, [*key, "component"])
+    ship_package(box_edges.sparkSession)
+    ids = box_edges.select(*key, "u", "v", "edge_key")
+    key_fields = [f for f in ids.schema.fields if f.name in key]
+    out_schema = T.StructType(
+        key_fields
+        + [T.StructField("u", T.LongType()), T.StructField("v", T.LongType()),
+           T.StructField("edge_key", T.IntegerType()), T.StructField("component", T.LongType()),
+           T.StructField("n_nodes", T.LongType())]
+    )
+    kept = ids.groupBy(*key).applyInPandas(_largest_component_in_box, out_schema)
+    return box_edges.join(kept, [*key, "u", "v", "edge_key"])
 
 
 def report_rows(edges: DataFrame) -> DataFrame:
