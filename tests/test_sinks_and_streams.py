@@ -72,7 +72,6 @@ def test_crawl_stream_resumes_and_equals_batch(spark, small_dir):
     first = stream_jobs.crawl_stream(spark, small_dir, work_dir=work, source_path=snaps, max_files_per_trigger=2)
     # A stop here; the restarted job picks up from its checkpoint.
     first_versions = first.state.versions()
-    more = tempfile.mkdtemp(prefix="run-")
     resumed = stream_jobs.crawl_stream(spark, small_dir, work_dir=work, source_path=snaps, max_files_per_trigger=1)
     assert resumed.state.versions() == first_versions
     batch = listing_jobs.listing_attribute_state(spark, small_dir)
@@ -81,7 +80,6 @@ def test_crawl_stream_resumes_and_equals_batch(spark, small_dir):
     assert_same_rows(rows_of(resumed.detail_validation()), rows_of(detail))
     cards = listing_jobs.card_validation(spark, small_dir).where(F.col("reason").isNull()).drop("reason")
     assert_same_rows(rows_of(resumed.valid_cards()), rows_of(cards))
-    assert os.path.isdir(more)
 
 
 def test_crawl_stream_in_two_runs_with_new_files(spark, small_dir):
