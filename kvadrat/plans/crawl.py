@@ -9,6 +9,7 @@ what another one already declared.
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from ..functions.urls import resolve_links
 from ..layout import DEFAULT_LAYOUT, Layout
 from ..operators import attributes, cards, details, listings, pagination, snapshots
-from ..sources.tables import read_saved_searches, read_snapshots, seeds
+from ..sources.tables import read_saved_searches, read_snapshots, seeds, table_path
+from ..storage import source_fingerprint, stored
 
 
 class Crawl:
@@ -28,6 +30,20 @@ class Crawl:
         self.layout = layout
         self.max_pages = max_pages
 
+    @cached_property
+    def _key(self) -> str:
+        """Version key of the crawl's inputs and settings for stored tables."""
+        files = source_fingerprint(
+            self.spark,
+            table_path(self.tables_dir, "page_snapshots"),
+            table_path(self.tables_dir, "saved_searches"),
+        )
+        settings = hashlib.sha256(f"{self.layout!r}|{self.max_pages}".encode()).hexdigest()[:12]
+        return f"{files}-{settings}"
+
+    def _stored(self, name: str, build) -> DataFrame:
+        return stored(self.spark, name, self._key, build)
+
     # -- inputs -------------------------------------------------------------
     @cached_property
     def raw_snapshots(self) -> DataFrame:
@@ -48,11 +64,14 @@ class Crawl:
 
     @cached_property
     def chain(self) -> DataFrame:
-        return pagination.follow_pagination(self.searches, self.links, self.max_pages)
+        return self._stored("chains", lambda: pagination.follow_pagination(self.searches, self.links, self.max_pages))
 
     @cached_property
     def chain_cards(self) -> DataFrame:
         """Every card on every chain page (latest snapshot), valid or not."""
+        return self._stored("chain_cards", self._chain_cards)
+
+    def _chain_cards(self) -> DataFrame:
         latest = cards.latest_pages(self.parsed)
         page_cards = cards.page_cards(latest).join(
             latest.select("snapshot_id", F.col("fetched_at").alias("page_fetched_at")), "snapshot_id"
@@ -77,17 +96,17 @@ class Crawl:
     def details(self) -> DataFrame:
         return details.detail_snapshots(self.parsed, self.listing_cards.select("item_url"))
 
-    @cached_property
-    def validation(self) -> DataFrame:
-        return details.detail_page_validation(self.details)
-
     @cached_property
     def valid(self) -> DataFrame:
         return details.valid_details(self.details)
 
+    @cached_property
+    def validation(self) -> DataFrame:
+        return self._stored("detail_validation", lambda: details.detail_page_validation(self.details))
+
     @cached_property
     def observations(self) -> DataFrame:
-        return attributes.attribute_observations(self.valid)
+        return self._stored("observations", lambda: attributes.attribute_observations(self.valid))
 
     @cached_property
     def state(self) -> DataFrame:

@@ -2,7 +2,8 @@
 
 ``Network(spark, tables_dir)`` holds the deduplicated node and way extracts,
 the drivable ways, directed edges, junction classes and the simplified
-network (built once for the whole extract and checkpointed), plus the
+network (built once per version of the extract and stored in the shared
+work folder), plus the
 location queries with their parsed and geocoded points.
 """
 
@@ -13,8 +14,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import graph, locations, roads
-from ..session import cut_lineage
-from ..sources.tables import read_gazetteer, read_location_queries, read_road_network
+from ..sources.tables import read_gazetteer, read_location_queries, read_road_network, table_path
+from ..storage import source_fingerprint, stored
 
 
 class Network:
@@ -22,6 +23,13 @@ class Network:
         self.spark = spark
         self.tables_dir = tables_dir
 
+    @cached_property
+    def _key(self) -> str:
+        """Version key of the street extract for stored tables."""
+        return source_fingerprint(
+            self.spark, table_path(self.tables_dir, "osm_nodes"), table_path(self.tables_dir, "osm_ways")
+        )
+
     @cached_property
     def _extract(self) -> tuple[DataFrame, DataFrame]:
         return read_road_network(self.spark, self.tables_dir)
@@ -40,7 +48,8 @@ class Network:
 
     @cached_property
     def directed(self) -> DataFrame:
-        return cut_lineage(roads.directed_road_edges(self.nodes, self.drivable))
+        return stored(self.spark, "directed_edges", self._key,
+                      lambda: roads.directed_road_edges(self.nodes, self.drivable))
 
     @cached_property
     def junctions(self) -> DataFrame:
@@ -48,7 +57,8 @@ class Network:
 
     @cached_property
     def simplified(self) -> DataFrame:
-        return cut_lineage(graph.simplify_edges(self.directed, self.junctions))
+        return stored(self.spark, "simplified_edges", self._key,
+                      lambda: graph.simplify_edges(self.directed, self.junctions))
 
     # -- location queries ---------------------------------------------------
     @cached_property

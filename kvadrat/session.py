@@ -19,10 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 _SHIPPED: set[int] = set()
 
 
-def local_session(cores: int = 8, app: str = "kvadrat") -> SparkSession:
+def local_session(cores: int = 8, app: str = "kvadrat", conf: dict[str, str] | None = None) -> SparkSession:
     """A local session configured like the jobs expect (UTC, AQE, no UI)."""
+    builder = SparkSession.builder
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     spark = (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(cores))
         .config("spark.sql.adaptive.enabled", "true")
