@@ -27,36 +27,68 @@ def _cell(value: F.Column) -> F.Column:
     return F.floor(value / F.lit(CELL_DEG)).cast("long")
 
 
-def nodes_in_boxes(points: DataFrame, nodes: DataFrame, key: list[str], dist_m: float = BOX_DIST_M) -> DataFrame:
-    """(key..., node_id) for every node inside each point's box.
+def _boxes(points: DataFrame, key: list[str], dist_m: float) -> DataFrame:
+    """Each point's box exploded into the grid cells it overlaps.
 
-    ``points`` carries the key columns plus lat and lon.  The number of cells
-    per point is bounded by the box size (about a dozen at mid latitudes);
-    near the poles the longitude range is clamped to [-180, 180].
+    The number of cells per point is bounded by the box size (about a dozen
+    at mid latitudes); near the poles the longitude range is clamped to
+    [-180, 180].
     """
     dlat = F.lit(box_dlat(dist_m))
     dlon = box_dlon(F.col("lat"), dist_m)
     lat_lo, lat_hi = F.col("lat") - dlat, F.col("lat") + dlat
     lon_lo = F.greatest(F.col("lon") - dlon, F.lit(-180.0))
     lon_hi = F.least(F.col("lon") + dlon, F.lit(180.0))
-    boxes = points.select(
-        *key, "lat", "lon", dlon.alias("dlon"),
+    cols = list(dict.fromkeys([*key, "lat", "lon"]))
+    return points.select(
+        *cols, dlon.alias("dlon"),
         F.explode(F.sequence(_cell(lat_lo), _cell(lat_hi))).alias("cy"),
         _cell(lon_lo).alias("cx_lo"), _cell(lon_hi).alias("cx_hi"),
-    ).select(*key, "lat", "lon", "dlon", "cy", F.explode(F.sequence("cx_lo", "cx_hi")).alias("cx"))
+    ).select(*cols, "dlon", "cy", F.explode(F.sequence("cx_lo", "cx_hi")).alias("cx"))
+
+
+def _inside(lat: str, lon: str, dist_m: float = BOX_DIST_M) -> F.Column:
+    return (F.abs(F.col(lat) - F.col("lat")) <= F.lit(box_dlat(dist_m))) & (
+        F.abs(F.col(lon) - F.col("lon")) <= F.col("dlon")
+    )
+
+
+def nodes_in_boxes(points: DataFrame, nodes: DataFrame, key: list[str], dist_m: float = BOX_DIST_M) -> DataFrame:
+    """(key..., node_id) for every node inside each point's box.
+
+    ``points`` carries the key columns plus lat and lon.
+    """
     gridded = nodes.select(
         "node_id", F.col("lat").alias("n_lat"), F.col("lon").alias("n_lon"),
         _cell(F.col("lat")).alias("cy"), _cell(F.col("lon")).alias("cx"),
     )
-    inside = (F.abs(F.col("n_lat") - F.col("lat")) <= dlat) & (F.abs(F.col("n_lon") - F.col("lon")) <= F.col("dlon"))
-    return boxes.join(gridded, ["cy", "cx"]).where(inside).select(*key, "node_id")
+    return _boxes(points, key, dist_m).join(gridded, ["cy", "cx"]).where(
+        _inside("n_lat", "n_lon", dist_m)
+    ).select(*key, "node_id")
+
+
+def edge_endpoints(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Edges with the coordinates of both end nodes (u_lat, u_lon, v_lat, v_lon)."""
+    n = nodes.select("node_id", "lat", "lon")
+    return (
+        edges.join(n.select(F.col("node_id").alias("u"), F.col("lat").alias("u_lat"), F.col("lon").alias("u_lon")), "u")
+        .join(n.select(F.col("node_id").alias("v"), F.col("lat").alias("v_lat"), F.col("lon").alias("v_lon")), "v")
+    )
 
 
-def edges_in_boxes(points: DataFrame, nodes: DataFrame, edges: DataFrame, key: list[str]) -> DataFrame:
-    """Simplified edges with both end nodes inside each point's box."""
-    inside = nodes_in_boxes(points, nodes, key)
-    with_u = edges.join(inside.withColumnRenamed("node_id", "u"), "u")
-    return with_u.join(inside.withColumnRenamed("node_id", "v"), [*key, "v"])
+def edges_in_boxes(points: DataFrame, located_edges: DataFrame, key: list[str],
+                   dist_m: float = BOX_DIST_M) -> DataFrame:
+    """Edges with both end nodes inside each point's box.
+
+    ``located_edges`` carries the end coordinates (``edge_endpoints``), so a
+    single grid join on the cell of u, with both ends tested in the filter,
+    finds them.
+    """
+    gridded = located_edges.withColumn("cy", _cell(F.col("u_lat"))).withColumn("cx", _cell(F.col("u_lon")))
+    joined = _boxes(points, key, dist_m).join(gridded, ["cy", "cx"])
+    keep = _inside("u_lat", "u_lon", dist_m) & _inside("v_lat", "v_lon", dist_m)
+    drop = ["cy", "cx", "dlon", "u_lat", "u_lon", "v_lat", "v_lon"] + [c for c in ("lat", "lon") if c not in key]
+    return joined.where(keep).drop(*drop)
 
 
 def _largest_component_in_box(edges: pd.DataFrame) -> pd.DataFrame:
@@ -97,19 +129,15 @@ def largest_component_edges(box_edges: DataFrame, key: list[str]) -> DataFrame:
 
     Largest = most nodes; ties go to the component holding the smallest node
     id, which also labels it.  One shuffle groups each box's edges (bounded
-    by the box area) for a vectorised union-find per box.
+    by the box area) for a vectorised union-find per box; all edge columns
+    travel with the group, so nothing is joined back.
     """
     ship_package(box_edges.sparkSession)
-    ids = box_edges.select(*key, "u", "v", "edge_key")
-    key_fields = [f for f in ids.schema.fields if f.name in key]
     out_schema = T.StructType(
-        key_fields
-        + [T.StructField("u", T.LongType()), T.StructField("v", T.LongType()),
-           T.StructField("edge_key", T.IntegerType()), T.StructField("component", T.LongType()),
-           T.StructField("n_nodes", T.LongType())]
+        list(box_edges.schema.fields)
+        + [T.StructField("component", T.LongType()), T.StructField("n_nodes", T.LongType())]
     )
-    kept = ids.groupBy(*key).applyInPandas(_largest_component_in_box, out_schema)
-    return box_edges.join(kept, [*key, "u", "v", "edge_key"])
+    return box_edges.groupBy(*key).applyInPandas(_largest_component_in_box, out_schema)
 
 
 def report_rows(edges: DataFrame) -> DataFrame:
@@ -130,19 +158,21 @@ def dedupe_points(points: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     return distinct, points.select(key, "lat", "lon")
 
 
-def box_report(points: DataFrame, nodes: DataFrame, simplified: DataFrame, key: str) -> DataFrame:
+def box_report(points: DataFrame, located_edges: DataFrame, key: str) -> DataFrame:
     """Street report rows per key for the largest component in each box."""
     distinct, mapping = dedupe_points(points, key)
-    box_edges = edges_in_boxes(distinct, nodes, simplified, ["lat", "lon"])
+    box_edges = edges_in_boxes(distinct, located_edges.select(
+        "u", "v", "edge_key", "name", "length", "highway", "u_lat", "u_lon", "v_lat", "v_lon"), ["lat", "lon"])
     kept = largest_component_edges(box_edges, ["lat", "lon"])
     rows = report_rows(kept.select("lat", "lon", "u", "v", "edge_key", "name", "length", "highway"))
     return mapping.join(rows, ["lat", "lon"]).select(key, "u", "v", "edge_key", "name", "length", "highway")
 
 
-def component_summary(points: DataFrame, nodes: DataFrame, simplified: DataFrame, key: str) -> DataFrame:
+def component_summary(points: DataFrame, located_edges: DataFrame, key: str) -> DataFrame:
     """Per key: node and edge counts and smallest node of the kept component."""
     distinct, mapping = dedupe_points(points, key)
-    box_edges = edges_in_boxes(distinct, nodes, simplified, ["lat", "lon"])
+    box_edges = edges_in_boxes(distinct, located_edges.select(
+        "u", "v", "edge_key", "u_lat", "u_lon", "v_lat", "v_lon"), ["lat", "lon"])
     kept = largest_component_edges(box_edges, ["lat", "lon"])
     per_point = kept.groupBy("lat", "lon").agg(
         F.max("n_nodes").alias("n_nodes"), F.count(F.lit(1)).alias("n_edges"), F.max("component").alias("root_node")

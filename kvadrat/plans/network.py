@@ -13,7 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import graph, locations, roads
+from ..operators import graph, locations, roads, spatial
 from ..sources.tables import read_gazetteer, read_location_queries, read_road_network, table_path
 from ..storage import source_fingerprint, stored
 
@@ -60,6 +60,12 @@ class Network:
         return stored(self.spark, "simplified_edges", self._key,
                       lambda: graph.simplify_edges(self.directed, self.junctions))
 
+    @cached_property
+    def located_edges(self) -> DataFrame:
+        """Simplified edges with the coordinates of both ends, for box joins."""
+        return stored(self.spark, "located_edges", self._key,
+                      lambda: spatial.edge_endpoints(self.simplified, self.nodes))
+
     # -- location queries ---------------------------------------------------
     @cached_property
     def gazetteer(self) -> DataFrame:

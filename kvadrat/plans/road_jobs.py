@@ -97,20 +97,21 @@ def edges_near_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     net = Network(spark, tables_dir)
     points = locations.located_points(net.points())
     distinct, mapping = spatial.dedupe_points(points, "query_id")
-    box_edges = spatial.edges_in_boxes(distinct, net.nodes, net.simplified.select("u", "v", "edge_key", "length"),
-                                       ["lat", "lon"])
+    box_edges = spatial.edges_in_boxes(
+        distinct, net.located_edges.select("u", "v", "edge_key", "length", "u_lat", "u_lon", "v_lat", "v_lon"),
+        ["lat", "lon"])
     return mapping.join(box_edges, ["lat", "lon"]).select("query_id", "u", "v", "edge_key", "length")
 
 
 def largest_component_per_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     net = Network(spark, tables_dir)
     points = locations.located_points(net.points())
-    return spatial.component_summary(points, net.nodes, net.simplified, "query_id")
+    return spatial.component_summary(points, net.located_edges, "query_id")
 
 
 def _report(net: Network, comma_addresses: bool = False) -> DataFrame:
     points = locations.located_points(net.points(comma_addresses))
-    return spatial.box_report(points, net.nodes, net.simplified, "query_id")
+    return spatial.box_report(points, net.located_edges, "query_id")
 
 
 def _export(spark: SparkSession, report: DataFrame, name: str, out_dir: str | None) -> DataFrame:
@@ -177,7 +178,7 @@ def roads_for_point(spark: SparkSession, tables_dir: str, lat: float, lon: float
     schema = "point_id int, lat double, lon double"
     rows = [(0, float(lat), float(lon))] if _valid_point(lat, lon) else []
     point = spark.createDataFrame(rows, schema)
-    report = spatial.box_report(point, net.nodes, net.simplified, "point_id").drop("point_id")
+    report = spatial.box_report(point, net.located_edges, "point_id").drop("point_id")
     return _export(spark, report, "roads_for_point", out_dir)
 
 
@@ -190,7 +191,7 @@ def roads_for_address(spark: SparkSession, tables_dir: str, address: str, out_di
     coded = locations.geocode(text, net.gazetteer).where("found").select(
         "point_id", F.col("g_lat").alias("lat"), F.col("g_lon").alias("lon")
     )
-    report = spatial.box_report(coded, net.nodes, net.simplified, "point_id").drop("point_id")
+    report = spatial.box_report(coded, net.located_edges, "point_id").drop("point_id")
     return _export(spark, report, "roads_for_address", out_dir)
 
 
@@ -200,4 +201,4 @@ def listing_nearby_roads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     net = Network(spark, tables_dir)
     points = listing_points(spark, tables_dir).where(F.col("status") == "ok").select("item_url", "lat", "lon")
-    return spatial.box_report(points, net.nodes, net.simplified, "item_url")
+    return spatial.box_report(points, net.located_edges, "item_url")

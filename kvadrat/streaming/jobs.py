@@ -103,13 +103,13 @@ def run_road_report_stream(spark: SparkSession, tables_dir: str, work_dir: str,
     the same rows and no query is answered twice.
     """
     net = Network(spark, tables_dir)
-    simplified = net.simplified
+    located = net.located_edges
     out = f"{work_dir}/report"
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         parsed = locations.location_parsing(batch)
         points = locations.located_points(locations.location_points(parsed, net.gazetteer))
-        report = spatial.box_report(points, net.nodes, simplified, "query_id")
+        report = spatial.box_report(points, located, "query_id")
         report.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
     reader = spark.readStream.schema(schemas.LOCATION_QUERIES)

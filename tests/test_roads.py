@@ -147,7 +147,7 @@ def test_largest_piece_and_point_entry(spark, small_dir):
     e = roads.directed_road_edges(n, roads.drivable_ways(w))
     simplified = graph.simplify_edges(e, roads.road_junctions(e))
     points = spark.createDataFrame([(1, 0.0, 0.0), (2, 50.0, 50.0)], "k int, lat double, lon double")
-    rows = spatial.box_report(points, n, simplified, "k").collect()
+    rows = spatial.box_report(points, spatial.edge_endpoints(simplified, n), "k").collect()
     assert {(r["k"], r["u"], r["v"]) for r in rows} == {(1, 1, 3), (1, 3, 1)}
     assert road_jobs.roads_for_point(spark, small_dir, float("nan"), 0.0).count() == 0
     assert road_jobs.roads_for_point(spark, small_dir, 95.0, 0.0).count() == 0
