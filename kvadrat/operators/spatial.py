@@ -91,53 +91,75 @@ def edges_in_boxes(points: DataFrame, located_edges: DataFrame, key: list[str],
     return joined.where(keep).drop(*drop)
 
 
-def _largest_component_in_box(edges: pd.DataFrame) -> pd.DataFrame:
-    """Union-find over one box's edges; keep the edges of its largest piece.
+def _largest_components(edges: pd.DataFrame, key: list[str]) -> pd.DataFrame:
+    """Keep, for every box in ``edges``, the edges of its largest piece.
 
-    A box is at most 2 km across, so its edge list is bounded by the street
-    density of one neighbourhood, whatever the size of the whole network.
+    Works on many boxes at once: nodes are numbered per (box, node), labels
+    spread by vectorised min-label propagation with pointer jumping until
+    stable, then each box keeps the component with the most nodes (ties to
+    the one holding the smallest node id).
     """
-    us = edges["u"].to_numpy()
-    vs = edges["v"].to_numpy()
-    nodes, inverse = np.unique(np.concatenate([us, vs]), return_inverse=True)
-    parent = list(range(len(nodes)))
-
-    def root(i):
-        while parent[i] != i:
-            parent[i] = parent[parent[i]]
-            i = parent[i]
-        return i
-
-    n = len(us)
-    for a, b in zip(inverse[:n], inverse[n:]):
-        ra, rb = root(a), root(b)
-        if ra != rb:
-            # nodes are sorted, so the smaller index is the smaller node id
-            parent[max(ra, rb)] = min(ra, rb)
-    roots = np.array([root(i) for i in range(len(nodes))])
-    sizes = np.bincount(roots, minlength=len(nodes))
-    best = int(np.lexsort((np.arange(len(nodes)), -sizes))[0])
-    keep = roots[inverse[:n]] == best
+    if edges.empty:
+        return edges.assign(component=pd.Series(dtype="int64"), n_nodes=pd.Series(dtype="int64"))
+    box = edges.groupby(key, sort=False, dropna=False).ngroup().to_numpy()
+    m = len(edges)
+    boxes = np.concatenate([box, box])
+    ids = np.concatenate([edges["u"].to_numpy(), edges["v"].to_numpy()])
+    codes, uniques = pd.factorize(pd.MultiIndex.from_arrays([boxes, ids]))
+    a, b = codes[:m], codes[m:]
+    label = np.arange(len(uniques))
+    while True:
+        low = np.minimum(label[a], label[b])
+        new = label.copy()
+        np.minimum.at(new, a, low)
+        np.minimum.at(new, b, low)
+        while True:
+            jumped = new[new]
+            if np.array_equal(jumped, new):
+                break
+            new = jumped
+        if np.array_equal(new, label):
+            break
+        label = new
+    node_box = uniques.get_level_values(0).to_numpy()
+    node_id = uniques.get_level_values(1).to_numpy()
+    comps = pd.DataFrame({"box": node_box, "label": label, "node": node_id}).groupby(["box", "label"]).agg(
+        n_nodes=("node", "size"), component=("node", "min")).reset_index()
+    comps = comps.sort_values(["box", "n_nodes", "component"], ascending=[True, False, True])
+    best = comps.drop_duplicates("box").set_index("box")
+    keep_label = best["label"].reindex(np.arange(box.max() + 1)).to_numpy()
+    keep = label[a] == keep_label[box]
     out = edges.loc[keep].copy()
-    out["component"] = nodes[best]
-    out["n_nodes"] = int(sizes[best])
+    kept_box = box[keep]
+    out["component"] = best["component"].reindex(kept_box).to_numpy().astype("int64")
+    out["n_nodes"] = best["n_nodes"].reindex(kept_box).to_numpy().astype("int64")
     return out
 
 
-def largest_component_edges(box_edges: DataFrame, key: list[str]) -> DataFrame:
+def largest_component_edges(box_edges: DataFrame, key: list[str], buckets: int | None = None) -> DataFrame:
     """Edges of the largest weakly connected component in each box.
 
     Largest = most nodes; ties go to the component holding the smallest node
-    id, which also labels it.  One shuffle groups each box's edges (bounded
-    by the box area) for a vectorised union-find per box; all edge columns
-    travel with the group, so nothing is joined back.
+    id, which also labels it.  Boxes are hashed into buckets (a multiple of
+    the shuffle partitions) and each bucket's boxes are solved together with
+    vectorised label propagation; a box is bounded by its area, a bucket by
+    the data volume over the bucket count.  All edge columns travel with the
+    bucket, so nothing is joined back.
     """
-    ship_package(box_edges.sparkSession)
+    spark = box_edges.sparkSession
+    ship_package(spark)
+    n = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     out_schema = T.StructType(
         list(box_edges.schema.fields)
         + [T.StructField("component", T.LongType()), T.StructField("n_nodes", T.LongType())]
     )
-    return box_edges.groupBy(*key).applyInPandas(_largest_component_in_box, out_schema)
+    bucketed = box_edges.withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(n)))
+    cols = box_edges.columns
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        return _largest_components(pdf[cols], key)
+
+    return bucketed.groupBy("_bucket").applyInPandas(solve, out_schema)
 
 
 def report_rows(edges: DataFrame) -> DataFrame:
