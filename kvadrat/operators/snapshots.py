@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from .. import schemas
 from ..functions.text import EDGE_SPACE
 from ..layout import DEFAULT_LAYOUT, Layout
-from ..session import ship_package
+from ..session import cut_lineage, ship_package
 from ..sources.tables import read_snapshots, table_path
 from ..storage import source_fingerprint, stored
 from .ordering import prior_max
@@ -51,9 +51,17 @@ def latest_snapshot_keys(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def latest_snapshot_per_url(snapshots: DataFrame) -> DataFrame:
-    """One row per URL with its latest snapshot's columns and n_snapshots."""
-    keys = latest_snapshot_keys(snapshots).select("snapshot_id", "n_snapshots")
+def latest_snapshot_per_url(snapshots: DataFrame, broadcast_limit_rows: int = 20_000_000) -> DataFrame:
+    """One row per URL with its latest snapshot's columns and n_snapshots.
+
+    The latest keys are computed without reading page bodies.  Fetching the
+    bodies back is a join on snapshot_id: when the key table is proven small
+    (counted, at most ``broadcast_limit_rows`` rows of two longs) it is
+    broadcast so the page bodies never move; beyond that it is a shuffle join.
+    """
+    keys = cut_lineage(latest_snapshot_keys(snapshots).select("snapshot_id", "n_snapshots"))
+    if keys.count() <= broadcast_limit_rows:
+        keys = F.broadcast(keys)
     rows = snapshots.select("snapshot_id", "url", "fetched_at", "status", "html")
     return (
         rows.join(keys, "snapshot_id")
@@ -62,6 +70,12 @@ def latest_snapshot_per_url(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def usable_row() -> F.Column:
+    """Row-level usability: html present, not blank, status below 400."""
+    blank = F.regexp_replace(F.col("html"), EDGE_SPACE, "") == ""
+    return F.col("html").isNotNull() & ~blank & F.coalesce(F.col("status") < 400, F.lit(True))
+
+
 def snapshot_checks(snapshots: DataFrame) -> DataFrame:
     """One row per snapshot_id with its usability reason and replay count.
 

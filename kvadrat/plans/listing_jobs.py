@@ -33,8 +33,9 @@ def snapshot_ingest_validation(spark: SparkSession, tables_dir: str, out_dir: st
     out_dir = out_dir or new_run_path(spark, "snapshot_ingest")
     checks.write.mode("overwrite").parquet(f"{out_dir}/checks")
     stored = spark.read.parquet(f"{out_dir}/checks")
-    usable = stored.where(F.col("reason").isNull()).select("snapshot_id")
-    (crawl.raw_snapshots.join(usable, "snapshot_id", "left_semi").dropDuplicates(["snapshot_id"])
+    # Usability is decided row by row, so the clean copy needs no join; the
+    # one shuffle collapses replayed copies of usable pages.
+    (crawl.raw_snapshots.where(snapshots.usable_row()).dropDuplicates(["snapshot_id"])
         .write.mode("overwrite").parquet(f"{out_dir}/clean"))
     stored.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     return stored
