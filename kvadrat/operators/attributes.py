@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from .details import merged_entries
 
 STATE_COLUMNS = ["item_url", "key", "value", "fetched_at", "snapshot_id"]
@@ -86,7 +87,10 @@ def _runs(observations: DataFrame, bucket: F.Column) -> DataFrame:
 def listing_attribute_history(observations: DataFrame) -> DataFrame:
     """Validity intervals: one row per run of an unchanged value per (item_url, key)."""
     marked = _runs(observations, F.to_date("fetched_at"))
-    starts = marked.where("starts_run").select("item_url", "key", "_b", "value", "fetched_at", "snapshot_id")
+    # Run starts feed two branches below; store them once.
+    starts = cut_lineage(
+        marked.where("starts_run").select("item_url", "key", "_b", "value", "fetched_at", "snapshot_id")
+    )
     # The next run's start bounds this run; run starts are far fewer than
     # observations, and the same day bucketing keeps the window partitions small.
     nxt_bucket = starts.groupBy("item_url", "key", "_b").agg(

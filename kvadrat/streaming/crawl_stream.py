@@ -3,16 +3,16 @@
 ``CrawlStream`` reads the snapshot table as a file stream and, in each
 micro-batch (``foreachBatch``):
 
-1. parses the batch's pages once and stores the parsed rows under the
-   batch id;
-2. folds the batch into the latest-page table (per URL the snapshot with the
-   greatest (fetched_at, snapshot_id), with its cards and next link);
-3. folds the batch's attribute observations into the attribute state of
-   every URL (last write wins by (fetched_at, snapshot_id)).
-
-The stored tables are versioned by batch id, so a batch replayed after a
-failure rewrites the same version from the same inputs: progress is exactly
-once across stops and restarts.  Which URLs are listings depends on result
+parses the batch's pages once and appends the parsed rows and the attribute
+observations to two logs, each batch in its own folder named by batch id (a
+batch replayed after a failure rewrites the same folder, so progress is
+exactly once across stops and restarts).
+
+Compaction folds the log batches not yet covered into the latest-page table
+(per URL the snapshot with the greatest (fetched_at, snapshot_id)) and the
+attribute state of every URL (last write wins by (fetched_at, snapshot_id)),
+each stored as numbered versions.  A batch costs the batch; compaction costs
+the state plus the new batches.  Which URLs are listings depends on result
 pages that may arrive after the detail pages, so the listing filter (chains
 from the saved searches, their cards) is applied when the outputs are read:
 a detail snapshot that arrived early counts as soon as its result page does.
@@ -64,32 +64,22 @@ class CrawlStream:
         self.pages = VersionedTable(spark, f"{self.work_dir}/pages")
         self.state = VersionedTable(spark, f"{self.work_dir}/state")
 
-    # -- per batch ----------------------------------------------------------
-    def _previous(self, table: VersionedTable, batch_id: int) -> DataFrame | None:
-        older = [v for v in table.versions() if v <= batch_id]
-        if not older:
-            return None
-        return self.spark.read.parquet(f"{table.path}/v={older[-1]}")
-
+    # -- per batch: append only --------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
+        """Parse the batch once and append it to the page and observation logs.
+
+        Each batch writes only its own folder (overwritten if the batch is
+        replayed after a failure), so the cost of a batch is the batch.
+        """
         parsed_path = f"{self.work_dir}/parsed/batch={batch_id}"
         snapshots.parse_snapshots(batch, self.layout).write.mode("overwrite").parquet(parsed_path)
-        parsed = spark.read.parquet(parsed_path)
-
-        pages = parsed.select(*PAGE_COLUMNS)
-        prev_pages = self._previous(self.pages, batch_id)
-        if prev_pages is not None:
-            pages = prev_pages.unionByName(pages)
-        self.pages.write_version(cards.latest_pages(pages.dropDuplicates(["snapshot_id"])), batch_id + 1)
-
+        parsed = self.spark.read.parquet(parsed_path)
         obs = attributes.attribute_observations(details.valid_details(parsed)).drop("pos")
-        prev_state = self._previous(self.state, batch_id)
-        merged = attributes.latest_write(obs) if prev_state is None else attributes.upsert_state(prev_state, obs)
-        self.state.write_version(merged, batch_id + 1)
+        obs.write.mode("overwrite").parquet(f"{self.work_dir}/observations/batch={batch_id}")
 
     def run(self, source_path: str, max_files_per_trigger: int | None = None) -> None:
-        """Process everything available now, resuming from the checkpoint."""
+        """Process everything available now, resuming from the checkpoint,
+        then compact the logs into the latest-page and state tables."""
         stream = read_snapshot_stream(self.spark, source_path, max_files_per_trigger)
         query = (
             stream.writeStream.foreachBatch(self.process_batch)
@@ -98,6 +88,58 @@ class CrawlStream:
             .start()
         )
         query.awaitTermination()
+        self.compact()
+
+    # -- compaction ---------------------------------------------------------
+    def _batches(self, log: str) -> list[int]:
+        fs, jpath = _fs(self.spark, f"{self.work_dir}/{log}")
+        if not fs.exists(jpath):
+            return []
+        out = []
+        for st in fs.listStatus(jpath):
+            name = st.getPath().getName()
+            if name.startswith("batch=") and name[6:].isdigit():
+                out.append(int(name[6:]))
+        return sorted(out)
+
+    def _log_after(self, log: str, schema, after: int) -> DataFrame | None:
+        newer = [b for b in self._batches(log) if b >= after]
+        if not newer:
+            return None
+        paths = [f"{self.work_dir}/{log}/batch={b}" for b in newer]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def compact(self) -> None:
+        """Fold log batches newer than the stored tables into new versions.
+
+        Version v of a table covers log batches 0 .. v-1.  Folding is the same
+        last-write-wins merge as the batch jobs, so compacting twice, or after
+        a replayed batch, gives the same tables.
+        """
+        batches = self._batches("parsed")
+        if not batches:
+            return
+        target = batches[-1] + 1
+        page_version = self.pages.current_version() or 0
+        if page_version < target:
+            new_pages = self._log_after("parsed", schemas.PARSED_SNAPSHOTS, page_version)
+            pages = new_pages.select(*PAGE_COLUMNS)
+            if page_version:
+                pages = self.pages.read().unionByName(pages)
+            self.pages.write_version(cards.latest_pages(pages.dropDuplicates(["snapshot_id"])), target)
+        state_version = self.state.current_version() or 0
+        if state_version < target:
+            obs_schema = "item_url string, key string, value string, fetched_at timestamp, snapshot_id bigint"
+            new_obs = self._log_after("observations", obs_schema, state_version)
+            current = self.state.read() if state_version else None
+            if new_obs is None:
+                merged = current
+            elif current is None:
+                merged = attributes.latest_write(new_obs)
+            else:
+                merged = attributes.upsert_state(current, new_obs)
+            if merged is not None:
+                self.state.write_version(merged, target)
 
     # -- outputs ------------------------------------------------------------
     def _parsed(self) -> DataFrame:
