@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from .. import schemas
-from ..functions.text import EDGE_SPACE
 from ..layout import DEFAULT_LAYOUT, Layout
 from ..session import cut_lineage, ship_package
 from ..sources.tables import read_snapshots, table_path
@@ -25,6 +24,8 @@ from ..storage import source_fingerprint, stored
 from .ordering import prior_max
 
 LATE_AFTER = "INTERVAL 24 HOURS"
+# Empty or only Unicode whitespace; anchored, so a page body is scanned once.
+BLANK = r"(?U)\A\s*\z"
 
 
 def _latest_order() -> F.Column:
@@ -72,7 +73,7 @@ def latest_snapshot_per_url(snapshots: DataFrame, broadcast_limit_rows: int = 20
 
 def usable_row() -> F.Column:
     """Row-level usability: html present, not blank, status below 400."""
-    blank = F.regexp_replace(F.col("html"), EDGE_SPACE, "") == ""
+    blank = F.col("html").rlike(BLANK)
     return F.col("html").isNotNull() & ~blank & F.coalesce(F.col("status") < 400, F.lit(True))
 
 
@@ -85,7 +86,7 @@ def snapshot_checks(snapshots: DataFrame) -> DataFrame:
     flagged = snapshots.select(
         "snapshot_id", "url", "fetched_at", "status",
         F.col("html").isNull().alias("html_null"),
-        F.regexp_replace(F.col("html"), EDGE_SPACE, "").eqNullSafe("").alias("html_blank"),
+        F.coalesce(F.col("html").rlike(BLANK), F.lit(False)).alias("html_blank"),
     )
     per_id = flagged.groupBy("snapshot_id").agg(
         F.first("url").alias("url"),

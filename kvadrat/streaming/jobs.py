@@ -64,7 +64,7 @@ def run_crawl_health(spark: SparkSession, source_path: str, work_dir: str,
     flagged = stream.select(
         "snapshot_id", "fetched_at", "status",
         F.col("html").isNull().alias("html_null"),
-        F.regexp_replace(F.col("html"), snapshots.EDGE_SPACE, "").eqNullSafe("").alias("html_blank"),
+        F.coalesce(F.col("html").rlike(snapshots.BLANK), F.lit(False)).alias("html_blank"),
     ).dropDuplicates(["snapshot_id"])
     reason = (
         F.when(F.col("html_null"), "no_page").when(F.col("html_blank"), "empty_page")

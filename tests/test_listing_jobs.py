@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, rows_of, _norm
+from helpers import assert_same_rows, data_dir, rows_of, _norm
 from crawl_reference import CrawlReference
 from kvadrat.plans import listing_jobs
 

@@ -156,7 +156,7 @@ def test_largest_piece_and_point_entry(spark, small_dir):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_report_rows_are_largest_piece_of_box_edges(spark, scale):
-    from conftest import data_dir
+    from helpers import data_dir
 
     tables = data_dir(scale)
     report = road_jobs.road_report(spark, tables)

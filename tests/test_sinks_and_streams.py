@@ -9,7 +9,7 @@ import tempfile
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, rows_of
+from helpers import assert_same_rows, rows_of
 from kvadrat.plans import listing_jobs
 from kvadrat.sources.csv_sinks import (read_listings_csv, read_roads_csv, write_listings_csv,
                                        write_roads_csv)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck, rows_of, sql_rows
+from helpers import assert_same_rows, duck, rows_of, sql_rows
 from kvadrat.plans import listing_jobs, road_jobs
 from kvadrat.plans.oracles import oracle_queries
 
@@ -29,7 +29,7 @@ JOBS = {
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_reference_sql(spark, name, scale):
-    from conftest import data_dir
+    from helpers import data_dir
 
     tables = data_dir(scale)
     df = JOBS[name](spark, tables)
