@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs whose result plain SQL can state.
+"""Expected-result SQL for the jobs whose result plain SQL can state.
 
 Each ``sql/<job>.sql`` file computes, over the input tables registered as
 views under their own names (DuckDB dialect), the rows the job of the same

@@ -26,7 +26,7 @@ def _label(s):
     return s.strip().replace(":", "").strip()
 
 
-class CrawlReference:
+class CrawlRules:
     def __init__(self, tables_dir: str, max_pages: int = 1000):
         rows = pq.read_table(f"{tables_dir}/page_snapshots.parquet").to_pylist()
         self.snaps = {}

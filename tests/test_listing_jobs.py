@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_rows, data_dir, rows_of, _norm
-from crawl_reference import CrawlReference
+from crawl_rules import CrawlRules
 from kvadrat.plans import listing_jobs
 
 SCALES = ["sf0.001", "odd"]
@@ -14,7 +14,7 @@ SCALES = ["sf0.001", "odd"]
 @pytest.fixture(scope="module", params=SCALES)
 def case(request):
     tables = data_dir(request.param)
-    return tables, CrawlReference(tables)
+    return tables, CrawlRules(tables)
 
 
 def _sorted(rows):

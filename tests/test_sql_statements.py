@@ -28,7 +28,7 @@ JOBS = {
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, name, scale):
+def test_job_matches_its_sql(spark, name, scale):
     from helpers import data_dir
 
     tables = data_dir(scale)
@@ -37,5 +37,5 @@ def test_job_matches_reference_sql(spark, name, scale):
     assert_same_rows(rows_of(df), expected)
 
 
-def test_every_reference_sql_has_a_job():
+def test_every_sql_statement_has_a_job():
     assert set(oracle_queries()) <= set(JOBS)
