@@ -8,7 +8,9 @@ forces a re-parse of the whole crawl.
 
 from __future__ import annotations
 
+import functools
 import hashlib
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,9 +47,25 @@ def source_fingerprint(spark: SparkSession, *paths: str) -> str:
     return h.hexdigest()[:20]
 
 
+@functools.lru_cache(maxsize=1)
+def code_version() -> str:
+    """Hash of this package's source, so a changed job never reads tables
+    stored by an older version of itself."""
+    h = hashlib.sha256()
+    root = Path(__file__).resolve().parent
+    for path in sorted(root.rglob("*")):
+        if path.suffix in (".py", ".sql"):
+            h.update(str(path.relative_to(root)).encode())
+            h.update(path.read_bytes())
+    return h.hexdigest()[:12]
+
+
 def stored(spark: SparkSession, name: str, key: str, build) -> DataFrame:
-    """Read table ``name/key`` from the work folder, building it if absent."""
-    path = work_path(spark, "tables", name, key)
+    """Read table ``name/key`` from the work folder, building it if absent.
+
+    The key is combined with the package's code version.
+    """
+    path = work_path(spark, "tables", name, f"{key}-{code_version()}")
     if not exists(spark, path.rstrip("/") + "/_SUCCESS"):
         build().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
