@@ -16,9 +16,14 @@ CARD_REASONS = ("no_title", "no_price", "no_address", "no_link", "no_date")
 
 
 def latest_pages(parsed: DataFrame) -> DataFrame:
-    """Parsed rows of the latest snapshot (greatest fetched_at, snapshot_id) per URL."""
+    """Parsed rows of the latest snapshot (greatest fetched_at, snapshot_id) per URL.
+
+    Replayed copies of a latest snapshot collapse after the semi-join, which
+    already clusters rows by snapshot_id.
+    """
     keys = parsed.groupBy("url").agg(F.max(F.struct("fetched_at", "snapshot_id")).alias("k"))
-    return parsed.join(keys.select(F.col("k.snapshot_id").alias("snapshot_id")), "snapshot_id", "left_semi")
+    latest = parsed.join(keys.select(F.col("k.snapshot_id").alias("snapshot_id")), "snapshot_id", "left_semi")
+    return latest.dropDuplicates(["snapshot_id"])
 
 
 def result_pages_with_cards(parsed: DataFrame) -> DataFrame:

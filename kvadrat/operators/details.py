@@ -20,9 +20,11 @@ def detail_snapshots(parsed: DataFrame, item_urls: DataFrame) -> DataFrame:
 
     A semi-join on the URL: a promoted listing whose URL holds a large share
     of all snapshots is split across tasks by adaptive skew-join handling.
+    Replayed copies collapse on (url, snapshot_id), a grouping the join's
+    partitioning by URL already satisfies.
     """
     urls = item_urls.select(F.col("item_url").alias("url")).distinct()
-    return parsed.join(urls, "url", "left_semi")
+    return parsed.join(urls, "url", "left_semi").dropDuplicates(["url", "snapshot_id"])
 
 
 def detail_reason() -> F.Column:

@@ -119,8 +119,10 @@ def parse_snapshots(snapshots: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> Da
     """Parse every saved page once into the fields of ``schemas.PAGE_FIELDS``.
 
     Runs as ``mapInArrow``: each task parses its own pages in Arrow batches
-    with no shuffle of the page bodies.  Replayed copies are identical, so they
-    are collapsed after parsing, on the compact parsed rows.
+    with no shuffle of the page bodies.  Replayed copies are identical and are
+    kept here; consumers collapse them on the subsets they read (latest pages,
+    detail pages), inside shuffles they need anyway, so the full parsed table
+    is never shuffled.
     """
     spark = snapshots.sparkSession
     ship_package(spark)
@@ -149,7 +151,7 @@ def parse_snapshots(snapshots: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> Da
     cores = spark.sparkContext.defaultParallelism
     if src.rdd.getNumPartitions() < cores:
         src = src.repartition(cores)
-    return src.mapInArrow(parse_batches, out_schema).dropDuplicates(["snapshot_id"])
+    return src.mapInArrow(parse_batches, out_schema)
 
 
 def parsed_snapshots(spark: SparkSession, tables_dir: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
