@@ -166,3 +166,83 @@ def test_report_rows_are_largest_piece_of_box_edges(spark, scale):
     per_query = report.groupBy("query_id").count()
     joined = per_query.join(summary, "query_id", "full")
     assert joined.where(F.col("count").isNull() | (F.col("count") != F.col("n_edges"))).count() == 0
+
+
+def _walk_simplify(edges):
+    """Plain-Python chain merge: follow each edge out of a kept node through
+    interior nodes (in from one neighbour, out to the other) to a kept node."""
+    from collections import defaultdict
+
+    ins, outs, nbrs, loops = defaultdict(list), defaultdict(list), defaultdict(set), set()
+    for e in edges:
+        outs[e["u"]].append(e)
+        ins[e["v"]].append(e)
+        if e["u"] == e["v"]:
+            loops.add(e["u"])
+        else:
+            nbrs[e["u"]].add(e["v"])
+            nbrs[e["v"]].add(e["u"])
+    nodes = set(ins) | set(outs)
+
+    def interior(n):
+        d = len(ins[n]) + len(outs[n])
+        return n not in loops and ins[n] and outs[n] and len(nbrs[n]) == 2 and d in (2, 4)
+
+    merged = []
+    for e in edges:
+        if interior(e["u"]):
+            continue
+        path = [e]
+        while interior(path[-1]["v"]):
+            n, came = path[-1]["v"], path[-1]["u"]
+            nxt = [o for o in outs[n] if o["v"] != came]
+            assert len(nxt) == 1, "ambiguous continuation"
+            path.append(nxt[0])
+        merged.append((e["u"], path[-1]["v"], round(sum(p["length"] for p in path), 6),
+                       tuple(sorted({p["name"] for p in path if p["name"] is not None})),
+                       tuple(sorted({p["way_id"] for p in path}))))
+    assert nodes
+    return sorted(merged)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
+def test_simplified_edges_match_plain_walk(spark, scale):
+    from helpers import data_dir
+
+    tables = data_dir(scale)
+    directed = [r.asDict() for r in road_jobs.directed_road_edges(spark, tables).collect()]
+    got = sorted((r["u"], r["v"], round(r["length"], 6), tuple(r["name"]), tuple(r["way_ids"]))
+                 for r in road_jobs.simplified_road_edges(spark, tables).collect())
+    assert got == _walk_simplify(directed)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_road_report_matches_plain_box_and_union_find(spark, scale):
+    import math
+    from helpers import data_dir
+
+    tables = data_dir(scale)
+    simplified = road_jobs.simplified_road_edges(spark, tables).collect()
+    nodes = {r["node_id"]: (r["lat"], r["lon"]) for r in spark.read.parquet(f"{tables}/osm_nodes.parquet").collect()}
+    points = [r for r in road_jobs.location_points(spark, tables).collect() if r["status"] in ("coordinates", "geocoded")]
+    dlat = math.degrees(1000 / 6371009)
+    expected = set()
+    for p in points:
+        dlon = dlat / math.cos(math.radians(p["lat"]))
+
+        def inside(n):
+            la, lo = nodes[n]
+            return abs(la - p["lat"]) <= dlat and abs(lo - p["lon"]) <= dlon
+        box = [e for e in simplified if inside(e["u"]) and inside(e["v"])]
+        if not box:
+            continue
+        comp = _union_find([(e["u"], e["v"]) for e in box])
+        size = {}
+        for n, c in comp.items():
+            size[c] = size.get(c, 0) + 1
+        best = min(size, key=lambda c: (-size[c], c))
+        for e in box:
+            if comp[e["u"]] == best:
+                expected.add((p["query_id"], e["u"], e["v"], e["edge_key"]))
+    got = {(r["query_id"], r["u"], r["v"], r["edge_key"]) for r in road_jobs.road_report(spark, tables).collect()}
+    assert got == expected
