@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from ..functions.text import strip_space
 from ..functions.urls import resolve_links
 
-CARD_REASONS = ("no_title", "no_price", "no_address", "no_link", "no_date")
-
 
 def latest_pages(parsed: DataFrame) -> DataFrame:
     """Parsed rows of the latest snapshot (greatest fetched_at, snapshot_id) per URL.
