@@ -136,19 +136,25 @@ def _largest_components(edges: pd.DataFrame, key: list[str]) -> pd.DataFrame:
     return out
 
 
-def largest_component_edges(box_edges: DataFrame, key: list[str], buckets: int | None = None) -> DataFrame:
+def largest_component_edges(box_edges: DataFrame, key: list[str], buckets: int | None = None,
+                            boxes_per_bucket: int = 500) -> DataFrame:
     """Edges of the largest weakly connected component in each box.
 
     Largest = most nodes; ties go to the component holding the smallest node
     id, which also labels it.  Boxes are hashed into buckets (a multiple of
     the shuffle partitions) and each bucket's boxes are solved together with
-    vectorised label propagation; a box is bounded by its area, a bucket by
-    the data volume over the bucket count.  All edge columns travel with the
-    bucket, so nothing is joined back.
+    vectorised label propagation; a box is bounded by its area, and the
+    bucket count grows with the number of boxes, so a bucket holds a bounded
+    number of boxes.  All edge columns travel with the bucket, so nothing is
+    joined back.
     """
     spark = box_edges.sparkSession
     ship_package(spark)
-    n = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if buckets is None:
+        # Enough buckets that each holds about ``boxes_per_bucket`` boxes.
+        n_boxes = box_edges.select(*key).distinct().count()
+        buckets = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n_boxes // boxes_per_bucket))
+    n = buckets
     out_schema = T.StructType(
         list(box_edges.schema.fields)
         + [T.StructField("component", T.LongType()), T.StructField("n_nodes", T.LongType())]

@@ -90,7 +90,10 @@ def gazetteer_ambiguous_addresses(spark: SparkSession, tables_dir: str) -> DataF
 def nodes_near_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     net = Network(spark, tables_dir)
     points = locations.located_points(net.points())
-    return spatial.nodes_in_boxes(points, net.nodes, ["query_id"])
+    # Repeated points (the same text under many ids) are paired once.
+    distinct, mapping = spatial.dedupe_points(points, "query_id")
+    pairs = spatial.nodes_in_boxes(distinct, net.nodes, ["lat", "lon"])
+    return mapping.join(pairs, ["lat", "lon"]).select("query_id", "node_id")
 
 
 def edges_near_points(spark: SparkSession, tables_dir: str) -> DataFrame:
