@@ -59,8 +59,9 @@ def _runs(observations: DataFrame, bucket: F.Column) -> DataFrame:
 
     Runs are found per (item_url, key) in time order.  To keep a heavily
     revisited listing from landing whole in one task, observations are
-    windowed per (item_url, key, day): the last value of the preceding
-    non-empty day comes from a per-day summary, which has one row per day.
+    windowed per (item_url, key, hour): the last value of the preceding
+    non-empty hour comes from a per-hour summary, which has at most one row
+    per hour of the crawl for each (item_url, key).
     """
     obs = observations.select("item_url", "key", "value", "fetched_at", "snapshot_id").withColumn("_b", bucket)
     order = F.struct("fetched_at", "snapshot_id")
@@ -86,13 +87,13 @@ def _runs(observations: DataFrame, bucket: F.Column) -> DataFrame:
 
 def listing_attribute_history(observations: DataFrame) -> DataFrame:
     """Validity intervals: one row per run of an unchanged value per (item_url, key)."""
-    marked = _runs(observations, F.to_date("fetched_at"))
+    marked = _runs(observations, F.date_trunc("hour", "fetched_at"))
     # Run starts feed two branches below; store them once.
     starts = cut_lineage(
         marked.where("starts_run").select("item_url", "key", "_b", "value", "fetched_at", "snapshot_id")
     )
-    # The next run's start bounds this run; run starts are far fewer than
-    # observations, and the same day bucketing keeps the window partitions small.
+    # The next run's start bounds this run; the same hour buckets keep the
+    # window partitions small.
     nxt_bucket = starts.groupBy("item_url", "key", "_b").agg(
         F.min(F.struct("fetched_at", "snapshot_id")).alias("_first")
     )
@@ -114,7 +115,7 @@ def listing_attribute_history(observations: DataFrame) -> DataFrame:
 
 def listing_revisit_changes(observations: DataFrame) -> DataFrame:
     """Attributes whose value changed between the first and latest reading."""
-    marked = _runs(observations, F.to_date("fetched_at"))
+    marked = _runs(observations, F.date_trunc("hour", "fetched_at"))
     order = F.struct("fetched_at", "snapshot_id")
     agg = marked.groupBy("item_url", "key").agg(
         F.count(F.lit(1)).alias("n_obs"),
