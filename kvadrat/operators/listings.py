@@ -7,6 +7,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.urls import resolve_links
+from .cards import page_cards
+
 CARD_FIELDS = ["title", "price", "address", "date"]
 LISTING_COLUMNS = ["item_url", "base_url", "page_no", "card_pos"] + CARD_FIELDS
 
@@ -233,3 +236,26 @@ def approx_distinct(col: str, lg_k: int = 14) -> F.Column:
 def approx_distinct_listings_per_search(cards: DataFrame) -> DataFrame:
     """Estimated distinct listing URLs shown by each search's result pages."""
     return cards.groupBy("base_url").agg(approx_distinct("item_url").alias("approx_urls"))
+
+
+def listing_price_history(chain: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Every price a listing was shown at on its search's result pages.
+
+    Reads all snapshots of the chain pages, not only the latest, so price
+    changes between fetches of a result page are kept.  One row per
+    (item_url, price) with the first and last fetch showing it and the number
+    of valid cards showing it; an aggregation, combined map-side.
+    """
+    pages = chain.select("base_url", "url").distinct()
+    snaps = parsed.join(pages.select("url").distinct(), "url", "left_semi").dropDuplicates(["url", "snapshot_id"])
+    valid = page_cards(snaps).where(F.col("reason").isNull())
+    sightings = valid.join(
+        snaps.select("snapshot_id", "fetched_at"), "snapshot_id"
+    ).join(pages, "url").select(
+        resolve_links(F.col("base_url"), F.col("href")).alias("item_url"), "price", "fetched_at", "snapshot_id"
+    )
+    return sightings.groupBy("item_url", "price").agg(
+        F.min("fetched_at").alias("first_seen_at"),
+        F.max("fetched_at").alias("last_seen_at"),
+        F.countDistinct("snapshot_id").alias("snapshots"),
+    )

@@ -259,3 +259,9 @@ def listings_upsert_batch(spark: SparkSession, tables_dir: str, cutoff: int, sta
     state_path = state_path or new_run_path(spark, "listing_state")
     merge_into_state(spark, state_path, obs.where(F.col("snapshot_id") <= cutoff))
     return merge_into_state(spark, state_path, obs.where(F.col("snapshot_id") > cutoff))
+
+
+def listing_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prices each listing was shown at across all fetches of its result pages."""
+    crawl = Crawl(spark, tables_dir)
+    return listings.listing_price_history(crawl.chain, crawl.parsed)

@@ -147,6 +147,21 @@ class CrawlRules:
             if len(obs) >= 2 and len(runs) > 1:
                 self.changes.append((url, key, obs[0][2], obs[-1][2], len(runs) - 1))
 
+    def price_history_rows(self):
+        pages = {(base, url) for base, _n, url, _r in self.chain}
+        seen = {}
+        for base, url in pages:
+            for sid in self.by_url.get(url, []):
+                fetched = self.snaps[sid]["fetched_at"]
+                for c in self.fields[sid]["cards"]:
+                    fields = [_strip(c["title"]), c["price"], _strip(c["address"]), c["href"], _strip(c["date"])]
+                    if any(v is None for v in fields):
+                        continue
+                    k = (urljoin(base, c["href"]), c["price"])
+                    lo, hi, sids = seen.get(k, (fetched, fetched, set()))
+                    seen[k] = (min(lo, fetched), max(hi, fetched), sids | {sid})
+        return [(u, p, lo, hi, len(sids)) for (u, p), (lo, hi, sids) in seen.items()]
+
     # -- tables in job column order ----------------------------------------
     def chain_rows(self):
         return self.chain

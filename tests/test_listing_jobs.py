@@ -74,3 +74,8 @@ def test_valid_plus_rejected_cards_equal_all_cards(spark, case):
     all_cards = listing_jobs.card_validation(spark, tables)
     n_found = listing_jobs.result_pages_with_cards(spark, tables).groupBy().sum("n_cards").first()[0] or 0
     assert all_cards.count() == n_found
+
+
+def test_listing_price_history(spark, case):
+    tables, ref = case
+    assert_same_rows(rows_of(listing_jobs.listing_price_history(spark, tables)), _sorted(ref.price_history_rows()))
