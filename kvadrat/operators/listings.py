@@ -155,6 +155,28 @@ def listings_profile(listings: DataFrame, state: DataFrame) -> DataFrame:
     return base_long.unionByName(key_long)
 
 
+def profile_columns(df: DataFrame) -> DataFrame:
+    """Row count, type and non-null count of every column of any table.
+
+    One aggregation pass computes all counts; the result has one row per
+    column (column, type, non_null, rows).
+    """
+    names = df.columns
+    counts = df.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count(F.col("`" + c.replace("`", "``") + "`")).alias(f"_c{i}") for i, c in enumerate(names)],
+    )
+    types = {c: df.schema[c].dataType.simpleString() for c in names}
+    entries = [
+        F.struct(F.lit(c).alias("column"), F.lit(types[c]).alias("type"), F.col(f"_c{i}").alias("non_null"))
+        for i, c in enumerate(names)
+    ]
+    return counts.select("_rows", F.explode(F.array(*entries)).alias("p")).select(
+        F.col("p.column").alias("column"), F.col("p.type").alias("type"),
+        F.col("p.non_null").alias("non_null"), F.col("_rows").alias("rows"),
+    )
+
+
 def listings_preview(listings: DataFrame, n: int = 5) -> DataFrame:
     """First n listings by earliest sighting (a top-n report)."""
     return listings.orderBy("base_url", "page_no", "card_pos").limit(n).select(*LISTING_COLUMNS)

@@ -28,9 +28,12 @@ _CSV_OPTIONS = {
 }
 
 
-def _write(df: DataFrame, path: str) -> bool:
+def _write(df: DataFrame, path: str, single_file: bool = False) -> bool:
     if df.isEmpty():
         return False
+    if single_file:
+        # Opt-in for small exports that a person opens; one task writes it.
+        df = df.coalesce(1)
     df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
     return True
 
@@ -53,16 +56,16 @@ def _flatten_arrays(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_listings_csv(df: DataFrame, path: str) -> bool:
+def write_listings_csv(df: DataFrame, path: str, single_file: bool = False) -> bool:
     """Write the wide listings table with a BOM; False (nothing written) when empty."""
     flat = _flatten_arrays(df)
     first = flat.columns[0]
-    return _write(flat.withColumnRenamed(first, BOM + first), path)
+    return _write(flat.withColumnRenamed(first, BOM + first), path, single_file)
 
 
-def write_roads_csv(df: DataFrame, path: str) -> bool:
+def write_roads_csv(df: DataFrame, path: str, single_file: bool = False) -> bool:
     """Write a road table without a BOM; False (nothing written) when empty."""
-    return _write(_flatten_arrays(df), path)
+    return _write(_flatten_arrays(df), path, single_file)
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

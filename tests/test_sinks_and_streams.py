@@ -45,6 +45,8 @@ def test_roads_csv_without_bom_and_empty_skipped(spark):
     assert write_roads_csv(df, f"{out}/roads")
     assert _first_bytes(f"{out}/roads") != b"\xef\xbb\xbf"
     assert [tuple(r) for r in read_roads_csv(spark, f"{out}/roads").collect()] == [tuple(df.first())]
+    assert write_roads_csv(df.union(df), f"{out}/one", single_file=True)
+    assert len(glob.glob(f"{out}/one/part-*")) == 1
     assert not write_roads_csv(df.limit(0), f"{out}/none")
     assert not os.path.exists(f"{out}/none")
 
@@ -107,3 +109,11 @@ def test_crawl_health_counts_replays_once(spark, small_dir):
     checks = listing_jobs.snapshot_ingest_validation(spark, small_dir)
     assert hourly.agg(F.sum("snapshots")).first()[0] == checks.count()
     assert hourly.agg(F.sum("usable")).first()[0] == checks.where(F.col("reason").isNull()).count()
+
+
+def test_profile_columns(spark):
+    from kvadrat.operators.listings import profile_columns
+
+    df = spark.createDataFrame([(1, None, "x"), (2, "a", None)], "n int, `a.b` string, c string")
+    got = {r["column"]: (r["type"], r["non_null"], r["rows"]) for r in profile_columns(df).collect()}
+    assert got == {"n": ("int", 2, 2), "a.b": ("string", 1, 2), "c": ("string", 1, 2)}
