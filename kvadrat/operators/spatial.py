@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.geo import BOX_DIST_M, box_dlat, box_dlon
-from ..session import ship_package
+from ..session import cut_lineage, ship_package
 
 CELL_DEG = 0.01
 
@@ -181,9 +181,19 @@ def report_rows(edges: DataFrame) -> DataFrame:
 
 def dedupe_points(points: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Distinct points and the key -> point mapping, so repeated points
-    (the same text under many ids) are answered once and joined back."""
-    distinct = points.select("lat", "lon").distinct()
-    return distinct, points.select(key, "lat", "lon")
+    (the same text under many ids) are answered once and joined back.
+
+    The mapping is stored once (it feeds both the box join and the final
+    join back), which also fixes the point set for the bucket sizing.
+    """
+    mapping = cut_lineage(points.select(key, "lat", "lon"))
+    return mapping.select("lat", "lon").distinct(), mapping
+
+
+def _buckets_for(distinct_points: DataFrame, boxes_per_bucket: int = 500) -> int:
+    spark = distinct_points.sparkSession
+    n_boxes = distinct_points.count()
+    return max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n_boxes // boxes_per_bucket))
 
 
 def box_report(points: DataFrame, located_edges: DataFrame, key: str) -> DataFrame:
@@ -191,7 +201,7 @@ def box_report(points: DataFrame, located_edges: DataFrame, key: str) -> DataFra
     distinct, mapping = dedupe_points(points, key)
     box_edges = edges_in_boxes(distinct, located_edges.select(
         "u", "v", "edge_key", "name", "length", "highway", "u_lat", "u_lon", "v_lat", "v_lon"), ["lat", "lon"])
-    kept = largest_component_edges(box_edges, ["lat", "lon"])
+    kept = largest_component_edges(box_edges, ["lat", "lon"], _buckets_for(distinct))
     rows = report_rows(kept.select("lat", "lon", "u", "v", "edge_key", "name", "length", "highway"))
     return mapping.join(rows, ["lat", "lon"]).select(key, "u", "v", "edge_key", "name", "length", "highway")
 
@@ -201,7 +211,7 @@ def component_summary(points: DataFrame, located_edges: DataFrame, key: str) ->
     distinct, mapping = dedupe_points(points, key)
     box_edges = edges_in_boxes(distinct, located_edges.select(
         "u", "v", "edge_key", "u_lat", "u_lon", "v_lat", "v_lon"), ["lat", "lon"])
-    kept = largest_component_edges(box_edges, ["lat", "lon"])
+    kept = largest_component_edges(box_edges, ["lat", "lon"], _buckets_for(distinct))
     per_point = kept.groupBy("lat", "lon").agg(
         F.max("n_nodes").alias("n_nodes"), F.count(F.lit(1)).alias("n_edges"), F.max("component").alias("root_node")
     )
