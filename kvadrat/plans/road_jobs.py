@@ -29,7 +29,9 @@ def road_network_load(spark: SparkSession, tables_dir: str, out_dir: str | None
     ways = spark.read.parquet(f"{out_dir}/ways")
     report = roads.road_network_load(nodes, ways)
     report.write.mode("overwrite").parquet(f"{out_dir}/way_report")
-    return spark.read.parquet(f"{out_dir}/way_report")
+    stored = spark.read.parquet(f"{out_dir}/way_report")
+    stored.where(F.col("missing_refs") > 0).write.mode("overwrite").parquet(f"{out_dir}/ways_missing_nodes")
+    return stored
 
 
 def drivable_ways(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -79,3 +79,39 @@ def test_valid_plus_rejected_cards_equal_all_cards(spark, case):
 def test_listing_price_history(spark, case):
     tables, ref = case
     assert_same_rows(rows_of(listing_jobs.listing_price_history(spark, tables)), _sorted(ref.price_history_rows()))
+
+
+def test_chain_stops_at_cycles_missing_pages_and_max_pages(spark):
+    from kvadrat.operators.pagination import follow_pagination
+
+    # Invented link table: A -> B -> A is a cycle, C links to a page never saved.
+    links = spark.createDataFrame(
+        [("A", False, 3, "B"), ("B", False, 2, "A"), ("C", False, 1, "D"), ("E", False, 0, None),
+         ("F", True, 0, None), ("G", False, 4, "H"), ("H", False, 4, "I"), ("I", False, 4, "J"), ("J", False, 4, None)],
+        "url string, html_null boolean, n_cards int, next_url string",
+    )
+    seeds = spark.createDataFrame([("A",), ("C",), ("E",), ("F",), ("G",), ("Z",)], "base_url string")
+    rows = {(r["base_url"], r["page_no"]): (r["url"], r["stop_reason"])
+            for r in follow_pagination(seeds, links).collect()}
+    assert rows == {
+        ("A", 1): ("A", None), ("A", 2): ("B", "cycle"),
+        ("C", 1): ("C", None), ("C", 2): ("D", "missing_page"),
+        ("E", 1): ("E", "no_cards"), ("F", 1): ("F", "missing_page"),
+        ("G", 1): ("G", None), ("G", 2): ("H", None), ("G", 3): ("I", None), ("G", 4): ("J", "last_page"),
+        ("Z", 1): ("Z", "missing_page"),
+    }
+    capped = {(r["base_url"], r["page_no"]): r["stop_reason"] for r in follow_pagination(seeds, links, 2).collect()}
+    assert capped[("G", 2)] == "max_pages" and ("G", 3) not in capped
+
+
+def test_merging_a_batch_twice_changes_nothing(spark, case):
+    from kvadrat.session import new_run_path
+
+    tables, ref = case
+    crawl_obs = listing_jobs.attribute_observations(spark, tables)
+    cutoff = sorted(ref.snaps)[len(ref.snaps) // 2]
+    path = new_run_path(spark, "state-test")
+    listing_jobs.merge_into_state(spark, path, crawl_obs.where(f"snapshot_id <= {cutoff}"))
+    once = rows_of(listing_jobs.merge_into_state(spark, path, crawl_obs.where(f"snapshot_id > {cutoff}")))
+    twice = rows_of(listing_jobs.merge_into_state(spark, path, crawl_obs.where(f"snapshot_id > {cutoff}")))
+    assert once == twice == _sorted(ref.state_rows())
