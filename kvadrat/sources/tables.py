@@ -9,17 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 from .. import schemas
 
 
-def table_path(tables_dir: str, name: str) -> str:
-    return os.path.join(tables_dir, f"{name}.parquet")
+def table_path(tables_dir: str, name: str, fmt: str = "parquet") -> str:
+    return os.path.join(tables_dir, f"{name}.{fmt}")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema (never inferred)."""
-    return spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parquet",
+               options: dict[str, str] | None = None) -> DataFrame:
+    """Read one input table with its declared schema (never inferred).
+
+    ``fmt`` is a Spark source name (parquet, json, orc ...); the table is
+    ``<tables_dir>/<name>.<fmt>``, a file or a folder of parts.  ``options``
+    go to the reader (for JSON, e.g. the producer's timestampFormat).
+    """
+    reader = spark.read.schema(schemas.TABLE_SCHEMAS[name]).format(fmt).options(**(options or {}))
+    return reader.load(table_path(tables_dir, name, fmt))
 
 
-def read_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "page_snapshots")
+def read_snapshots(spark: SparkSession, tables_dir: str, fmt: str = "parquet",
+                   options: dict[str, str] | None = None) -> DataFrame:
+    """Saved pages; crawlers often deliver them as JSON lines, hence ``fmt``."""
+    return read_table(spark, tables_dir, "page_snapshots", fmt, options)
 
 
 def read_saved_searches(spark: SparkSession, tables_dir: str) -> DataFrame:

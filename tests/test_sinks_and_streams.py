@@ -117,3 +117,15 @@ def test_profile_columns(spark):
     df = spark.createDataFrame([(1, None, "x"), (2, "a", None)], "n int, `a.b` string, c string")
     got = {r["column"]: (r["type"], r["non_null"], r["rows"]) for r in profile_columns(df).collect()}
     assert got == {"n": ("int", 2, 2), "a.b": ("string", 1, 2), "c": ("string", 1, 2)}
+
+
+def test_snapshots_read_from_json_lines(spark, small_dir):
+    from kvadrat.sources.tables import read_snapshots
+
+    out = tempfile.mkdtemp(prefix="run-")
+    parquet = read_snapshots(spark, small_dir)
+    micros = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    parquet.write.options(**micros).json(f"{out}/page_snapshots.json")
+    from_json = read_snapshots(spark, out, fmt="json", options=micros)
+    assert from_json.schema == parquet.schema
+    assert from_json.exceptAll(parquet).count() == 0 and parquet.exceptAll(from_json).count() == 0
