@@ -13,14 +13,17 @@ from ..functions.text import strip_space
 from ..functions.urls import resolve_links
 
 
-def latest_pages(parsed: DataFrame) -> DataFrame:
+def latest_pages(parsed: DataFrame, only: F.Column | None = None) -> DataFrame:
     """Parsed rows of the latest snapshot (greatest fetched_at, snapshot_id) per URL.
 
-    Replayed copies of a latest snapshot collapse after the semi-join, which
-    already clusters rows by snapshot_id.
+    The latest key is chosen over all snapshots; ``only`` then limits which
+    rows are fetched (e.g. pages with cards), before the join, so the
+    shuffle carries only those.  Replayed copies of a latest snapshot
+    collapse after the semi-join, which already clusters rows by snapshot_id.
     """
     keys = parsed.groupBy("url").agg(F.max(F.struct("fetched_at", "snapshot_id")).alias("k"))
-    latest = parsed.join(keys.select(F.col("k.snapshot_id").alias("snapshot_id")), "snapshot_id", "left_semi")
+    rows = parsed if only is None else parsed.where(only)
+    latest = rows.join(keys.select(F.col("k.snapshot_id").alias("snapshot_id")), "snapshot_id", "left_semi")
     return latest.dropDuplicates(["snapshot_id"])
 
 
@@ -62,7 +65,7 @@ def page_cards(pages: DataFrame) -> DataFrame:
 
 def card_validation(parsed: DataFrame) -> DataFrame:
     """Cards of every URL's latest snapshot with their rejection reason."""
-    return page_cards(latest_pages(parsed)).select(
+    return page_cards(latest_pages(parsed, F.col("n_cards") > 0)).select(
         "url", "card_pos", "title", "price", "address", "href", "date", "reason"
     )
 

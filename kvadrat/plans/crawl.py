@@ -72,7 +72,7 @@ class Crawl:
         return self._stored("chain_cards", self._chain_cards)
 
     def _chain_cards(self) -> DataFrame:
-        latest = cards.latest_pages(self.parsed)
+        latest = cards.latest_pages(self.parsed, F.col("n_cards") > 0)
         page_cards = cards.page_cards(latest).join(
             latest.select("snapshot_id", F.col("fetched_at").alias("page_fetched_at")), "snapshot_id"
         )
