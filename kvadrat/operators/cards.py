@@ -51,9 +51,9 @@ def page_cards(pages: DataFrame) -> DataFrame:
     title, address and date are stripped of Unicode whitespace; price and
     href stay exactly as written.
     """
-    exploded = pages.select("snapshot_id", "url", F.posexplode("cards").alias("pos", "card"))
+    exploded = pages.select("snapshot_id", "url", "fetched_at", F.posexplode("cards").alias("pos", "card"))
     return exploded.select(
-        "snapshot_id", "url",
+        "snapshot_id", "url", "fetched_at",
         (F.col("pos") + 1).cast("int").alias("card_pos"),
         strip_space(F.col("card.title")).alias("title"),
         F.col("card.price").alias("price"),

@@ -271,9 +271,7 @@ def listing_price_history(chain: DataFrame, parsed: DataFrame) -> DataFrame:
     pages = chain.select("base_url", "url").distinct()
     snaps = parsed.join(pages.select("url").distinct(), "url", "left_semi").dropDuplicates(["url", "snapshot_id"])
     valid = page_cards(snaps).where(F.col("reason").isNull())
-    sightings = valid.join(
-        snaps.select("snapshot_id", "fetched_at"), "snapshot_id"
-    ).join(pages, "url").select(
+    sightings = valid.join(pages, "url").select(
         resolve_links(F.col("base_url"), F.col("href")).alias("item_url"), "price", "fetched_at", "snapshot_id"
     )
     return sightings.groupBy("item_url", "price").agg(

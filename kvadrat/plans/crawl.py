@@ -73,9 +73,7 @@ class Crawl:
 
     def _chain_cards(self) -> DataFrame:
         latest = cards.latest_pages(self.parsed, F.col("n_cards") > 0)
-        page_cards = cards.page_cards(latest).join(
-            latest.select("snapshot_id", F.col("fetched_at").alias("page_fetched_at")), "snapshot_id"
-        )
+        page_cards = cards.page_cards(latest).withColumnRenamed("fetched_at", "page_fetched_at")
         on_chain = self.chain.select("base_url", "page_no", "url").join(page_cards, "url")
         return on_chain.select(
             "base_url", "page_no", "card_pos", "title", "price", "address", "href", "date", "reason",
