@@ -213,7 +213,6 @@ def listing_table(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     wide = listings.pivot_attributes(table, keys, listings.wide_column_names(keys, listings.LISTING_COLUMNS))
     write_listings_csv(wide, f"{out_dir}/listings_csv")
     listings.listings_profile(table, crawl.state).write.mode("overwrite").parquet(f"{out_dir}/profile")
-    listings.profile_columns(wide).write.mode("overwrite").parquet(f"{out_dir}/wide_profile")
     valid_urls = crawl.validation.where(F.col("reason").isNull()).select(F.col("url").alias("item_url"))
     listings.crawl_counts(crawl.chain, crawl.links, crawl.listing_cards, valid_urls).write.mode(
         "overwrite").parquet(f"{out_dir}/counts")
