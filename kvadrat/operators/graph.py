@@ -48,10 +48,12 @@ def _predecessors(edges: DataFrame, junctions: DataFrame) -> DataFrame:
     return paired.select(F.col("out_id").alias("eid"), F.col("in_id").alias("pred"))
 
 
-def chain_heads(edges: DataFrame, junctions: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """eid -> head (first edge of its chain); edges on pure cycles are absent."""
+def chain_heads(edges: DataFrame, preds: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """eid -> head (first edge of its chain); edges on pure cycles are absent.
+
+    ``preds`` maps an edge id to the edge continuing into it (``_predecessors``).
+    """
     eid = F.struct(*EDGE_ID)
-    preds = _predecessors(edges, junctions)
     state = edges.select(eid.alias("eid")).join(preds, "eid", "left").select(
         "eid",
         F.coalesce("pred", "eid").alias("ptr"),
@@ -86,9 +88,11 @@ def simplify_edges(edges: DataFrame, junctions: DataFrame) -> DataFrame:
     share (u, v) from 0 by length, then way_ids.
     """
     eid = F.struct(*EDGE_ID)
-    heads = chain_heads(edges, junctions)
+    # Predecessor links feed both the pointer jumping and the chain ends; store once.
+    preds = cut_lineage(_predecessors(edges, junctions))
+    heads = chain_heads(edges, preds)
     tagged = edges.withColumn("eid", eid).join(heads, "eid")
-    has_succ = _predecessors(edges, junctions).select(F.col("pred").alias("eid")).withColumn("_has_succ", F.lit(True))
+    has_succ = preds.select(F.col("pred").alias("eid")).withColumn("_has_succ", F.lit(True))
     tagged = tagged.join(has_succ, "eid", "left")
     merged = tagged.groupBy("head").agg(
         F.max_by("v", F.col("_has_succ").isNull()).alias("v"),
