@@ -7,9 +7,10 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from helpers import assert_same_rows, rows_of
+from helpers import assert_same_rows, data_dir, rows_of
 from kvadrat.plans import listing_jobs
 from kvadrat.sources.csv_sinks import (read_listings_csv, read_roads_csv, write_listings_csv,
                                        write_roads_csv)
@@ -66,7 +67,9 @@ def _split_table(src: str, out_dir: str, parts: int, reverse: bool = False) -> s
     return out_dir
 
 
-def test_crawl_stream_resumes_and_equals_batch(spark, small_dir):
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_crawl_stream_resumes_and_equals_batch(spark, scale):
+    small_dir = data_dir(scale)
     work = tempfile.mkdtemp(prefix="run-")
     source = tempfile.mkdtemp(prefix="run-")
     # Arrival order reversed, so detail pages arrive before their result pages.
