@@ -16,6 +16,9 @@ SPACE_RUN = r"(?U)\s+"
 # and fraction (or a point and digits), optional exponent.  nan, inf, hex
 # forms, underscores and suffix letters do not match.
 NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A plain decimal without exponent: optional sign, digits, optional point
+# with fraction digits.
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 
 def strip_space(col: Column) -> Column:
@@ -33,10 +36,11 @@ def is_number(col: Column) -> Column:
     return F.coalesce(strip_space(col).rlike(NUMBER), F.lit(False))
 
 
-def parse_number(col: Column) -> Column:
-    """The number as a double, or null when ``is_number`` is false."""
+def parse_number(col: Column, pattern: str = NUMBER) -> Column:
+    """The number as a double, or null when the stripped text does not match
+    ``pattern`` (``NUMBER`` by default)."""
     stripped = strip_space(col)
-    return F.when(stripped.rlike(NUMBER), stripped.try_cast("double"))
+    return F.when(stripped.rlike(pattern), stripped.try_cast("double"))
 
 
 def clean_label(col: Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import is_number, normalize_address, parse_number, strip_space
+from ..functions.text import NUMBER, is_number, normalize_address, parse_number, strip_space
 
 
 def _in_range(lat: F.Column, lon: F.Column) -> F.Column:
@@ -133,10 +133,14 @@ def gazetteer_ambiguous_addresses(gazetteer: DataFrame) -> DataFrame:
     )
 
 
-def checked_point(texts: DataFrame) -> DataFrame:
-    """Parse lat_text/lon_text into a point with status missing, bad or ok."""
-    lat = parse_number(F.col("lat_text"))
-    lon = parse_number(F.col("lon_text"))
+def checked_point(texts: DataFrame, pattern: str = NUMBER) -> DataFrame:
+    """Parse lat_text/lon_text into a point with status missing, bad or ok.
+
+    ``pattern`` is the accepted number form (``NUMBER`` allows an exponent,
+    ``PLAIN_DECIMAL`` does not).
+    """
+    lat = parse_number(F.col("lat_text"), pattern)
+    lon = parse_number(F.col("lon_text"), pattern)
     missing = F.col("lat_text").isNull() | F.col("lon_text").isNull()
     ok = lat.isNotNull() & lon.isNotNull() & _in_range(lat, lon)
     status = F.when(missing, "missing").when(ok, "ok").otherwise("bad")

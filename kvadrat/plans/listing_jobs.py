@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import NUMBER
 from ..operators import attributes, cards, details, listings, snapshots
+from ..operators.locations import checked_point
 from ..session import new_run_path
 from ..sources.csv_sinks import write_listings_csv
 from ..storage import VersionedTable
@@ -220,14 +222,12 @@ def listing_table(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return table
 
 
-def listing_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+def listing_points(spark: SparkSession, tables_dir: str, pattern: str = NUMBER) -> DataFrame:
     """Each listing's coordinate strings parsed into a checked point."""
-    from ..operators.locations import checked_point
-
     table = Crawl(spark, tables_dir).listing_table
     return checked_point(table.select(
         "item_url", F.col("attrs")["lat"].alias("lat_text"), F.col("attrs")["lon"].alias("lon_text")
-    ))
+    ), pattern)
 
 
 def merge_into_state(spark: SparkSession, state_path: str, incoming: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from ..operators import graph, locations, roads, spatial
 from ..session import new_run_path
 from ..sources.csv_sinks import read_roads_csv, write_roads_csv
+from ..functions.text import PLAIN_DECIMAL
+from .listing_jobs import listing_points
 from .network import Network
 
 
@@ -201,9 +203,9 @@ def roads_for_address(spark: SparkSession, tables_dir: str, address: str, out_di
 
 
 def listing_nearby_roads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streets around every listing whose stored coordinates form a valid point."""
-    from .listing_jobs import listing_points
-
+    """Streets around every listing whose stored coordinates are plain
+    decimals within range (no exponent forms)."""
     net = Network(spark, tables_dir)
-    points = listing_points(spark, tables_dir).where(F.col("status") == "ok").select("item_url", "lat", "lon")
+    points = listing_points(spark, tables_dir, PLAIN_DECIMAL).where(F.col("status") == "ok").select(
+        "item_url", "lat", "lon")
     return spatial.box_report(points, net.located_edges, "item_url")

@@ -81,3 +81,17 @@ def test_geocode_best_candidate(spark):
                                   "query_id bigint, address string")
     got = {r["query_id"]: (r["g_lat"], r["g_lon"], r["found"]) for r in locations.geocode(texts, gaz).collect()}
     assert got == {1: (9.0, 30.0, True), 2: (5.0, 5.0, True), 3: (None, None, False)}
+
+
+def test_checked_point_number_forms(spark):
+    from kvadrat.functions.text import PLAIN_DECIMAL
+
+    texts = spark.createDataFrame(
+        [("a", " 55.1\xa0", "49"), ("b", "1e1", "2"), ("c", "nan", "1"), ("d", None, "1"), ("e", "91", "0"), ("f", ".5", "1")],
+        "item_url string, lat_text string, lon_text string",
+    )
+    loose = {r["item_url"]: (r["status"], r["lat"]) for r in locations.checked_point(texts).collect()}
+    strict = {r["item_url"]: r["status"] for r in locations.checked_point(texts, PLAIN_DECIMAL).collect()}
+    assert loose == {"a": ("ok", 55.1), "b": ("ok", 10.0), "c": ("bad", None), "d": ("missing", None),
+                     "e": ("bad", None), "f": ("ok", 0.5)}
+    assert strict == {"a": "ok", "b": "bad", "c": "bad", "d": "missing", "e": "bad", "f": "bad"}
