@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
+
 
 def prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str, partitions: int | None = None) -> DataFrame:
     """Add ``out_col`` = max of ``value_col`` over rows with smaller ``order_col``.
@@ -19,7 +21,9 @@ def prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str, parti
     """
     spark = df.sparkSession
     n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    ranged = df.repartitionByRange(n, order_col).withColumn("_part", F.spark_partition_id())
+    # The partition id is fixed once and stored: both branches below must see
+    # the same assignment, whatever adaptive coalescing does in each.
+    ranged = cut_lineage(df.repartitionByRange(n, order_col).withColumn("_part", F.spark_partition_id()))
     # One row per partition: its first key and its max value.  The summary has
     # at most n rows, so broadcasting it is bounded by construction.
     summary = ranged.groupBy("_part").agg(
