@@ -223,23 +223,29 @@ def search_detail_coverage(cards: DataFrame, url_status: DataFrame) -> DataFrame
     )
 
 
-def crawl_counts(chain: DataFrame, links: DataFrame, cards: DataFrame, valid_urls: DataFrame) -> DataFrame:
+def crawl_counts(chain: DataFrame, chain_cards: DataFrame, valid_urls: DataFrame) -> DataFrame:
     """Per search: pages walked, cards found, cards kept, cards with a valid
-    detail page, and the chain's stop reason."""
-    pages = chain.join(links.select("url", "n_cards"), "url", "left").groupBy("base_url").agg(
+    detail page, and the chain's stop reason.
+
+    ``chain_cards`` holds every card element of the chain pages (valid or
+    not, with its reason); ``valid_urls`` the listing URLs with at least one
+    valid detail snapshot.
+    """
+    pages = chain.groupBy("base_url").agg(
         F.count(F.lit(1)).alias("pages"),
-        F.coalesce(F.sum("n_cards"), F.lit(0)).cast("bigint").alias("cards_found"),
         F.max_by("stop_reason", "page_no").alias("stop_reason"),
     )
-    flagged = cards.join(valid_urls.select("item_url").distinct().withColumn("_ok", F.lit(True)), "item_url", "left")
-    kept = flagged.groupBy("base_url").agg(
-        F.count(F.lit(1)).alias("cards_valid"),
-        F.count_if(F.col("_ok").isNotNull()).alias("details_valid"),
+    ok_urls = valid_urls.select("item_url").distinct().withColumn("_ok", F.lit(True))
+    flagged = chain_cards.select("base_url", "reason", "item_url").join(ok_urls, "item_url", "left")
+    valid = F.col("reason").isNull()
+    found = flagged.groupBy("base_url").agg(
+        F.count(F.lit(1)).alias("cards_found"),
+        F.count_if(valid).alias("cards_valid"),
+        F.count_if(valid & F.col("_ok").isNotNull()).alias("details_valid"),
     )
-    return pages.join(kept, "base_url", "left").select(
-        "base_url", "pages", "cards_found",
-        F.coalesce("cards_valid", F.lit(0)).cast("bigint").alias("cards_valid"),
-        F.coalesce("details_valid", F.lit(0)).cast("bigint").alias("details_valid"),
+    return pages.join(found, "base_url", "left").select(
+        "base_url", "pages",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("cards_found", "cards_valid", "details_valid")],
         "stop_reason",
     )
 

@@ -181,7 +181,7 @@ def listings_preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFr
 def crawl_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     crawl = Crawl(spark, tables_dir)
     valid_urls = crawl.validation.where(F.col("reason").isNull()).select(F.col("url").alias("item_url"))
-    return listings.crawl_counts(crawl.chain, crawl.links, crawl.listing_cards, valid_urls)
+    return listings.crawl_counts(crawl.chain, crawl.chain_cards, valid_urls)
 
 
 def listings_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -216,7 +216,7 @@ def listing_table(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     write_listings_csv(wide, f"{out_dir}/listings_csv")
     listings.listings_profile(table, crawl.state).write.mode("overwrite").parquet(f"{out_dir}/profile")
     valid_urls = crawl.validation.where(F.col("reason").isNull()).select(F.col("url").alias("item_url"))
-    listings.crawl_counts(crawl.chain, crawl.links, crawl.listing_cards, valid_urls).write.mode(
+    listings.crawl_counts(crawl.chain, crawl.chain_cards, valid_urls).write.mode(
         "overwrite").parquet(f"{out_dir}/counts")
     listings.listings_preview(table).write.mode("overwrite").parquet(f"{out_dir}/preview")
     return table

@@ -147,6 +147,17 @@ class CrawlRules:
             if len(obs) >= 2 and len(runs) > 1:
                 self.changes.append((url, key, obs[0][2], obs[-1][2], len(runs) - 1))
 
+    def crawl_count_rows(self):
+        valid_urls = {url for sid, (url, reason, _b) in self.validation.items() if reason is None}
+        out = []
+        for base in self.bases:
+            rows = [r for r in self.chain if r[0] == base]
+            cards = [c for c in self.chain_cards if c["base_url"] == base]
+            valid = [c for c in cards if c["reason"] is None]
+            out.append((base, len(rows), len(cards), len(valid),
+                        sum(1 for c in valid if c["item_url"] in valid_urls), rows[-1][3]))
+        return out
+
     def price_history_rows(self):
         pages = {(base, url) for base, _n, url, _r in self.chain}
         seen = {}

@@ -115,3 +115,8 @@ def test_merging_a_batch_twice_changes_nothing(spark, case):
     once = rows_of(listing_jobs.merge_into_state(spark, path, crawl_obs.where(f"snapshot_id > {cutoff}")))
     twice = rows_of(listing_jobs.merge_into_state(spark, path, crawl_obs.where(f"snapshot_id > {cutoff}")))
     assert once == twice == _sorted(ref.state_rows())
+
+
+def test_crawl_counts(spark, case):
+    tables, ref = case
+    assert_same_rows(rows_of(listing_jobs.crawl_counts(spark, tables)), _sorted(ref.crawl_count_rows()))
