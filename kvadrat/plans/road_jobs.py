@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..operators import graph, locations, roads, spatial
 from ..session import new_run_path
 from ..sources.csv_sinks import read_roads_csv, write_roads_csv
+from ..storage import exists as storage_exists
 from ..functions.text import PLAIN_DECIMAL
 from .listing_jobs import listing_points
 from .network import Network
@@ -145,12 +146,16 @@ def road_report_comma_addresses(spark: SparkSession, tables_dir: str, out_dir: s
 
 
 def roads_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the street report CSV and return it as read back from the file."""
-    report = _report(Network(spark, tables_dir))
+    """Write the street report CSV and return it as read back from the file.
+
+    The report is stored first, so the emptiness check and the CSV write
+    both read stored rows instead of recomputing the report.
+    """
     out_dir = out_dir or new_run_path(spark, "roads_csv")
+    stored = _export(spark, _report(Network(spark, tables_dir)), "roads_csv", out_dir)
     path = f"{out_dir}/roads_csv"
-    if not write_roads_csv(report, path):
-        return report.limit(0)
+    if not storage_exists(spark, path):
+        return stored.limit(0)
     return read_roads_csv(spark, path)
 
 

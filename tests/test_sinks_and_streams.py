@@ -132,3 +132,12 @@ def test_snapshots_read_from_json_lines(spark, small_dir):
     from_json = read_snapshots(spark, out, fmt="json", options=micros)
     assert from_json.schema == parquet.schema
     assert from_json.exceptAll(parquet).count() == 0 and parquet.exceptAll(from_json).count() == 0
+
+
+def test_roads_csv_export_reads_back_the_report(spark, small_dir):
+    from kvadrat.plans import road_jobs
+
+    back = road_jobs.roads_csv_export(spark, small_dir)
+    report = road_jobs.road_report(spark, small_dir)
+    assert back.count() > 0
+    assert back.exceptAll(report).count() == 0 and report.exceptAll(back).count() == 0
