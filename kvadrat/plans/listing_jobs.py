@@ -14,7 +14,7 @@ from ..functions.text import NUMBER
 from ..operators import attributes, cards, details, listings, snapshots
 from ..operators.locations import checked_point
 from ..session import new_run_path
-from ..sources.csv_sinks import write_listings_csv
+from ..sources.csv_sinks import read_listings_csv, write_listings_csv
 from ..storage import VersionedTable
 from .crawl import Crawl
 
@@ -185,15 +185,19 @@ def crawl_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def listings_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the wide listings CSV and return it as read back (empty if nothing written)."""
+    """Write the wide listings CSV and return it as read back (empty if nothing written).
+
+    The wide table is stored first, so the emptiness check and the CSV write
+    read stored rows instead of recomputing it.
+    """
     wide = listings_wide_all_keys(spark, tables_dir)
     out_dir = out_dir or new_run_path(spark, "listings_csv")
+    wide.write.mode("overwrite").parquet(f"{out_dir}/wide")
+    stored = spark.read.parquet(f"{out_dir}/wide")
     path = f"{out_dir}/listings_csv"
-    written = write_listings_csv(wide, path)
-    if not written:
-        return wide.limit(0)
-    from ..sources.csv_sinks import read_listings_csv
-    return read_listings_csv(spark, path, wide.columns)
+    if not write_listings_csv(stored, path):
+        return stored.limit(0)
+    return read_listings_csv(spark, path, stored.columns)
 
 
 def listing_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

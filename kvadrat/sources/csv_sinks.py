@@ -2,7 +2,8 @@
 
 Both writers skip an empty table entirely and write a header row.  Values
 are written untrimmed with quotes doubled, so commas, quotes, newlines and
-Cyrillic text survive a round trip.  The listings file starts with a UTF-8
+Cyrillic text survive a round trip, and null stays apart from the empty
+string.  The listings file starts with a UTF-8
 byte-order mark (for spreadsheet tools); the roads file has none.  Output is
 a folder of part files, as Spark writes it; each part carries the header.
 """
@@ -15,17 +16,21 @@ from pyspark.sql import types as T
 
 BOM = "﻿"
 
+# Null is written as an empty field and an empty string as "" (quoted), so
+# the two stay distinct in the file.
 _CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
-    "emptyValue": "",
     "nullValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "lineSep": "\n",
 }
+# Reading back: an unquoted empty field is null, a quoted "" is an empty
+# string (the null marker is a control character no value consists of).
+_READ_NULL = "\u0001"
 
 
 def _write(df: DataFrame, path: str, single_file: bool = False) -> bool:
@@ -69,7 +74,7 @@ def write_roads_csv(df: DataFrame, path: str, single_file: bool = False) -> bool
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    opts = dict(_CSV_OPTIONS, multiLine="true", enforceSchema="true")
+    opts = dict(_CSV_OPTIONS, multiLine="true", enforceSchema="true", nullValue=_READ_NULL)
     return spark.read.options(**opts).schema(schema).csv(path)
 
 

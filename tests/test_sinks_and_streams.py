@@ -34,7 +34,7 @@ def test_listings_csv_round_trip_with_bom(spark):
     assert _first_bytes(f"{out}/csv") == b"\xef\xbb\xbf"
     back = read_listings_csv(spark, f"{out}/csv", df.columns)
     got = sorted(tuple(r) for r in back.collect())
-    assert got == [("u1", "Офис, \"центр\"\nвход", " 45 м² ", None), ("u2", None, "x", "y")]
+    assert got == [("u1", "Офис, \"центр\"\nвход", " 45 м² ", None), ("u2", "", "x", "y")]
 
 
 def test_roads_csv_without_bom_and_empty_skipped(spark):
@@ -141,3 +141,10 @@ def test_roads_csv_export_reads_back_the_report(spark, small_dir):
     report = road_jobs.road_report(spark, small_dir)
     assert back.count() > 0
     assert back.exceptAll(report).count() == 0 and report.exceptAll(back).count() == 0
+
+
+def test_listings_csv_export_reads_back_the_wide_table(spark, small_dir):
+    back = listing_jobs.listings_csv_export(spark, small_dir)
+    wide = listing_jobs.listings_wide_all_keys(spark, small_dir)
+    assert back.columns == wide.columns and back.count() == wide.count() > 0
+    assert back.exceptAll(wide).count() == 0 and wide.exceptAll(back).count() == 0
