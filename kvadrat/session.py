@@ -87,11 +87,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``kvadrat`` importable on Python workers (once per context)."""
+    """Make ``kvadrat`` importable on Python workers (once per context).
+
+    Skipped when the application was submitted with the package in
+    ``--py-files``; otherwise the package is zipped on the driver and added
+    with ``addPyFile``, which distributes it like ``--py-files`` would.
+    """
     sc = spark.sparkContext
     key = id(sc._jsc)
     if key in _SHIPPED:
         return
+    if "kvadrat" in sc.getConf().get("spark.submit.pyFiles", ""):
+        _SHIPPED.add(key)
+        return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     out_dir = tempfile.mkdtemp(prefix="kvadrat-pkg-")
     archive = os.path.join(out_dir, "kvadrat.zip")
