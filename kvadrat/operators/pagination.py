@@ -67,8 +67,11 @@ def follow_pagination(seeds: DataFrame, links: DataFrame, max_pages: int = DEFAU
         first_stop=_STOP.format(visited="array(s.base_url)", page_no="1", max_pages=max_pages),
         next_stop=_STOP.format(visited="concat(c.visited, array(c.next_url))", page_no="c.page_no + 1", max_pages=max_pages),
     )
-    # Materialise the links once: every round of the recursion joins them.
-    link_cols = cut_lineage(links.select("url", "html_null", "n_cards", "next_url"))
+    # Materialise the links once, hash-partitioned by URL: every round of the
+    # recursion joins them on the URL, and a stored partitioning lets each
+    # round move only the (small) open chain ends, never the links.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    link_cols = cut_lineage(links.select("url", "html_null", "n_cards", "next_url").repartition(parts, "url"))
     chain = spark.sql(query, seeds=seeds.select("base_url"), links=link_cols)
     with _recursion_rows_unbounded(spark):
         return cut_lineage(chain)
