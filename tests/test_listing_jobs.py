@@ -120,3 +120,27 @@ def test_merging_a_batch_twice_changes_nothing(spark, case):
 def test_crawl_counts(spark, case):
     tables, ref = case
     assert_same_rows(rows_of(listing_jobs.crawl_counts(spark, tables)), _sorted(ref.crawl_count_rows()))
+
+
+def test_approx_counts_within_stated_error(spark, case):
+    from pyspark.sql import functions as F
+
+    tables, ref = case
+    exact = {}
+    for c in ref.listing_cards:
+        exact.setdefault(c["base_url"], set()).add(c["item_url"])
+    approx = {r["base_url"]: r["approx_urls"] for r in listing_jobs.approx_distinct_listings_per_search(spark, tables).collect()}
+    assert set(approx) == set(exact)
+    for base, urls in exact.items():
+        n = len(urls)
+        assert approx[base] == n if n < 100 else abs(approx[base] - n) <= 0.05 * n
+    daily = listing_jobs.approx_daily_fetched_urls(spark, tables)
+    snaps = spark.read.parquet(f"{tables}/page_snapshots.parquet")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86400).cast("int"))
+    truth = {r["day"]: (r["u"], r["s"]) for r in snaps.groupBy(day.alias("day")).agg(
+        F.countDistinct("url").alias("u"), F.countDistinct("snapshot_id").alias("s")).collect()}
+    got = {r["day"]: (r["approx_urls"], r["snapshots"]) for r in daily.collect()}
+    assert set(got) == set(truth)
+    for d, (u, s) in truth.items():
+        assert got[d][1] == s
+        assert got[d][0] == u if u < 100 else abs(got[d][0] - u) <= 0.05 * u
