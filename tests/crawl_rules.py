@@ -158,6 +158,42 @@ class CrawlRules:
                         sum(1 for c in valid if c["item_url"] in valid_urls), rows[-1][3]))
         return out
 
+    def latest_card_rows(self):
+        by_url = {}
+        for c in self.listing_cards:
+            by_url.setdefault(c["item_url"], []).append(c)
+        out = []
+        for url, cs in by_url.items():
+            best = max(cs, key=lambda c: (self._key(c["page_sid"]), -c["card_pos"]))
+            out.append((url, best["title"], best["price"], best["address"], best["date"], len(cs),
+                        len({c["base_url"] for c in cs})))
+        return out
+
+    def repeated_card_rows(self):
+        by_url = {}
+        for c in self.listing_cards:
+            by_url.setdefault(c["item_url"], []).append(c)
+        out = []
+        for url, cs in by_url.items():
+            if len(cs) < 2:
+                continue
+            first = min(cs, key=lambda c: (c["base_url"], c["page_no"], c["card_pos"]))
+            out.append((url, len(cs), len({(c["base_url"], c["page_no"]) for c in cs}),
+                        len({c["base_url"] for c in cs}), first["base_url"], first["page_no"], first["card_pos"]))
+        return out
+
+    def cards_with_details_rows(self):
+        counts = {}
+        for c in self.listing_cards:
+            counts[c["item_url"]] = counts.get(c["item_url"], 0) + 1
+        out = []
+        for url, n in counts.items():
+            sids = self.by_url.get(url, [])
+            n_valid = sum(1 for sid in sids if self.validation[sid][1] is None)
+            status = "no_snapshot" if not sids else ("invalid" if n_valid == 0 else "ok")
+            out.append((url, n, len(sids), n_valid, status))
+        return out
+
     def price_history_rows(self):
         pages = {(base, url) for base, _n, url, _r in self.chain}
         seen = {}

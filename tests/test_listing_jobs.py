@@ -144,3 +144,18 @@ def test_approx_counts_within_stated_error(spark, case):
     for d, (u, s) in truth.items():
         assert got[d][1] == s
         assert got[d][0] == u if u < 100 else abs(got[d][0] - u) <= 0.05 * u
+
+
+def test_latest_card_per_listing(spark, case):
+    tables, ref = case
+    assert_same_rows(rows_of(listing_jobs.latest_card_per_listing(spark, tables)), _sorted(ref.latest_card_rows()))
+
+
+def test_repeated_cards(spark, case):
+    tables, ref = case
+    assert_same_rows(rows_of(listing_jobs.repeated_cards(spark, tables)), _sorted(ref.repeated_card_rows()))
+
+
+def test_cards_with_details(spark, case):
+    tables, ref = case
+    assert_same_rows(rows_of(listing_jobs.cards_with_details(spark, tables)), _sorted(ref.cards_with_details_rows()))
