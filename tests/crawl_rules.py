@@ -194,6 +194,32 @@ class CrawlRules:
             out.append((url, n, len(sids), n_valid, status))
         return out
 
+    def key_catalog_rows(self):
+        first = {}
+        for url, key, value, fetched, sid, pos in self.observations:
+            k = (fetched, sid)
+            if key not in first or k < first[key]:
+                first[key] = k
+        out = []
+        keys = {k for (_u, k) in self.state}
+        lowered = {}
+        for k in keys:
+            lowered[k.lower()] = lowered.get(k.lower(), 0) + 1
+        for key in keys:
+            holders = [(u, v) for (u, k), (v, _f, _s) in self.state.items() if k == key]
+            out.append((key, len(holders), sum(1 for _u, v in holders if v is not None),
+                        first[key][0], first[key][1], lowered[key.lower()] > 1))
+        return out
+
+    def profile_rows(self):
+        table = self.listing_table_rows()
+        n = len(table)
+        names = ["item_url", "base_url", "page_no", "card_pos", "title", "price", "address", "date"]
+        out = [(c, sum(1 for r in table if r[i] is not None), n) for i, c in enumerate(names)]
+        keys = {k for r in table for k in r[8]}
+        out += [(k, sum(1 for r in table if r[8].get(k) is not None), n) for k in keys]
+        return out
+
     def price_history_rows(self):
         pages = {(base, url) for base, _n, url, _r in self.chain}
         seen = {}

@@ -159,3 +159,13 @@ def test_repeated_cards(spark, case):
 def test_cards_with_details(spark, case):
     tables, ref = case
     assert_same_rows(rows_of(listing_jobs.cards_with_details(spark, tables)), _sorted(ref.cards_with_details_rows()))
+
+
+def test_attribute_key_catalog(spark, case):
+    tables, ref = case
+    assert_same_rows(rows_of(listing_jobs.attribute_key_catalog(spark, tables)), _sorted(ref.key_catalog_rows()))
+
+
+def test_listings_profile(spark, case):
+    tables, ref = case
+    assert_same_rows(rows_of(listing_jobs.listings_profile(spark, tables)), _sorted(ref.profile_rows()))
