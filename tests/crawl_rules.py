@@ -220,6 +220,14 @@ class CrawlRules:
         out += [(k, sum(1 for r in table if r[8].get(k) is not None), n) for k in keys]
         return out
 
+    def coverage_rows(self):
+        status = {r[0]: r[4] for r in self.cards_with_details_rows()}
+        per = {}
+        for c in self.listing_cards:
+            per.setdefault(c["base_url"], set()).add(c["item_url"])
+        return [(b, len(u), sum(status[x] == "ok" for x in u), sum(status[x] == "invalid" for x in u),
+                 sum(status[x] == "no_snapshot" for x in u)) for b, u in per.items()]
+
     def price_history_rows(self):
         pages = {(base, url) for base, _n, url, _r in self.chain}
         seen = {}

@@ -169,3 +169,8 @@ def test_attribute_key_catalog(spark, case):
 def test_listings_profile(spark, case):
     tables, ref = case
     assert_same_rows(rows_of(listing_jobs.listings_profile(spark, tables)), _sorted(ref.profile_rows()))
+
+
+def test_search_detail_coverage(spark, case):
+    tables, ref = case
+    assert_same_rows(rows_of(listing_jobs.search_detail_coverage(spark, tables)), _sorted(ref.coverage_rows()))
