@@ -68,7 +68,9 @@ class SegmentEncoder:
         self.added = re.compile("|".join(map(re.escape, added))) if added else None
         self.by_segment = cuts_at_spaces(self.tokenizer)
         self.letters = byte_letters()
-        self.memo: dict[str, bytes] = {}
+        self.space = self.letters[0x20]
+        self.written = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
+        self.memo = Memo(self._segment, MEMO_SEGMENTS)
         self.inner = Memo(self._piece)
 
     def _library(self, texts: list[str]) -> list[bytes]:
@@ -76,23 +78,20 @@ class SegmentEncoder:
         return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
 
     def _piece(self, piece: str) -> bytes:
-        written = piece.encode().decode("latin-1").translate(self.letters)
-        return b"".join([t.id.to_bytes(4, "little") for t in self.merge(written)])
-
-    def _learn(self, segments: set[str]) -> None:
-        """Encode new segments, each with the space before it."""
-        memo, inner, others = self.memo, self.inner, []
-        for segment in segments:
-            if not _PLAIN.fullmatch(segment):
-                others.append(segment)
-                continue
-            head, *rest = _PIECE.findall(segment)
-            ids = memo.get(head)
-            if ids is None:
-                ids = memo[head] = self._piece(" " + head)
-            if rest:
-                memo[segment] = ids + b"".join([inner[x] for x in rest])
-        memo.update(zip(others, self._library([" " + s for s in others])))
+        if not piece.isascii():
+            piece = piece.encode().decode("latin-1")
+        return b"".join([self.written[t.id] for t in self.merge(piece.translate(self.letters))])
+
+    def _segment(self, segment: str) -> bytes:
+        """Ids of a segment with the space before it."""
+        if segment.isascii() and segment.isalpha():
+            return b"".join([self.written[t.id] for t in self.merge(self.space + segment)])
+        if not _PLAIN.fullmatch(segment):
+            return self._library([" " + segment])[0]
+        head, *rest = _PIECE.findall(segment)
+        if not rest:
+            return self._piece(" " + head)
+        return self.memo[head] + b"".join([self.inner[x] for x in rest])
 
     def _whole(self, text: str) -> bool:
         return not self.by_segment or _UNCERTAIN.search(text) or (self.added and self.added.search(text))
@@ -101,9 +100,6 @@ class SegmentEncoder:
         """One run of ids per text."""
         whole = [bool(self._whole(text)) for text in texts]
         parts = [None if w else text.split(" ") for text, w in zip(texts, whole)]
-        if len(self.memo) > MEMO_SEGMENTS:
-            self.memo.clear()
-        self._learn(set().union(*(x[1:] for x in parts if x is not None)).difference(self.memo))
         # No space precedes a text's first segment, so it is encoded by itself.
         first = iter(self._library([text if w else x[0] for text, x, w in zip(texts, parts, whole)]))
         get = self.memo.__getitem__

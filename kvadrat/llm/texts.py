@@ -88,15 +88,23 @@ def stored_run(df: DataFrame, name: str) -> DataFrame:
 
 
 class Memo(dict):
-    """A per-worker cache of ``function(key)``, emptied when it holds ``limit`` keys."""
+    """A per-worker cache of ``function(key)`` for ``limit`` keys.
+
+    Frequent keys come early, so a full cache is kept; it is emptied once as
+    many keys again have missed it, as when the texts change.
+    """
 
     def __init__(self, function: Callable, limit: int = 400_000):
         super().__init__()
-        self.function = function
-        self.limit = limit
+        self.function, self.limit, self.missed = function, limit, 0
 
     def __missing__(self, key):
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[key] = self.function(key)
+        value = self.function(key)
+        if len(self) < self.limit:
+            self[key] = value
+        else:
+            self.missed += 1
+            if self.missed >= self.limit:
+                self.clear()
+                self.missed = 0
         return value
