@@ -10,7 +10,9 @@ import numpy as np
 
 _STEP = np.uint64(0x100000001B3)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-MEMO_WORDS = 600_000
+MEMO_WORDS = 400_000
+#: New words whose features are computed at once; their n-grams take far more room than they do.
+NEW_WORDS = 20_000
 
 
 def gram_rows(words: list[bytes], sizes: tuple[int, ...], buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -49,15 +51,14 @@ class WordTable:
         missing = distinct.difference(self.places)
         if self.table is None or len(self.places) + len(missing) > self.limit:
             self.places, self.table, missing = {}, self.compute([])[:0], distinct
-        new = list(missing)
-        self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
+        new, known = list(missing), len(self.places)
+        self.places.update(zip(new, range(known, known + len(new))))
         if len(self.places) > len(self.table):
-            grown = self.compute(new)
-            room = np.empty((max(2 * len(self.table), len(self.places)), *grown.shape[1:]), grown.dtype)
-            room[:len(self.table)] = self.table
+            room = np.empty((max(2 * len(self.table), len(self.places)), *self.table.shape[1:]), self.table.dtype)
+            room[:known] = self.table[:known]
             self.table = room
-            self.table[len(self.places) - len(new):len(self.places)] = grown
-        elif new:
-            self.table[len(self.places) - len(new):len(self.places)] = self.compute(new)
+        for start in range(0, len(new), NEW_WORDS):
+            part = new[start:start + NEW_WORDS]
+            self.table[known + start:known + start + len(part)] = self.compute(part)
         total = sum(map(len, texts))
         return self.table[np.fromiter(map(self.places.__getitem__, chain.from_iterable(texts)), np.int64, total)]

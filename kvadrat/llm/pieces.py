@@ -21,7 +21,7 @@ from .texts import Memo
 
 #: A space between two white-space characters, or at the end after one: no certain cut there.
 _UNCERTAIN = re.compile(r"[\s᠎​﻿] (?:[\s᠎​﻿]|\Z)")
-MEMO_SEGMENTS = 1_000_000
+MEMO_SEGMENTS = 500_000
 #: Latin letters, runs of marks (no apostrophe: it can open a contraction) and
 #: single line breaks are pieces for certain, whatever stands around them.
 _LETTERS, _MARKS = "[A-Za-zÀ-ÖØ-öø-ɏ]+", r"[!-&(-/:-@\[-`{-~]+"

@@ -32,8 +32,8 @@ from .texts import id_and_text, map_texts, texts_of
 
 BUCKETS = 1 << 17
 DIM = 8
-GRAMS = (3, 4, 5, 6)
-MAX_TRAIN_DOCS = 4000
+GRAMS = (3, 4, 5)
+MAX_TRAIN_DOCS = 3000
 MAX_TRAIN_BYTES = 60_000
 EPOCHS = 8
 BATCH_DOCS = 256
@@ -60,6 +60,7 @@ class _Batch:
         vocabulary: dict[bytes, int] = {}
         ids = [np.array([vocabulary.setdefault(w, len(vocabulary)) for w in words] or [0]) for words in docs]
         word, self.gram_rows = gram_rows(list(vocabulary or {b"": 0}), GRAMS, BUCKETS)
+        self.gram_rows = self.gram_rows.astype(np.int32)
         self.gram_count = np.bincount(word)
         self.gram_start = np.cumsum(self.gram_count) - self.gram_count
         distinct = [np.unique(x, return_counts=True) for x in ids]
