@@ -126,6 +126,8 @@ def word_scores(model: LanguageModel, words: list[bytes]) -> np.ndarray:
 
 def viterbi(scores: np.ndarray, starts: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarray:
     """The best label per word; documents are runs of ``scores`` rows, stepped together."""
+    if not scores.size:
+        return np.zeros(len(scores), dtype=np.int8)
     order = np.argsort(-lengths, kind="stable")
     begin, size = starts[order], lengths[order]
     steps = int(size[0]) if len(size) else 0
