@@ -16,6 +16,8 @@ SPACE_RUN = r"(?U)\s+"
 # and fraction (or a point and digits), optional exponent.  nan, inf, hex
 # forms, underscores and suffix letters do not match.
 NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# The same, but digits are needed on both sides of a point.
+FULL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 # A plain decimal without exponent: optional sign, digits, optional point
 # with fraction digits.
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"

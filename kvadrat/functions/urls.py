@@ -20,17 +20,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Patterns end in \z: $ would also match before a line break that ends the link.
 # A base whose scheme, host, path and query need no normalisation.
-_PLAIN_BASE = r"^https?://[^/?#;\s\\]+(/[^?#;\s\\]*)?(\?[^#\s]*)?(#[^\s]*)?$"
+_PLAIN_BASE = r"^https?://[^/?#;\s\\]+(/[^?#;\s\\]*)?(\?[^#\s]*)?(#[^\s]*)?\z"
 # Root-relative link: one leading slash, no ;, backslash or whitespace/controls.
-_ROOT_RELATIVE = r"^/[^/?#;\s\\\x00-\x1f][^?#;\s\\\x00-\x1f]*(\?[^#\s\x00-\x1f]*)?(#[^\s\x00-\x1f]*)?$|^/(\?[^#\s\x00-\x1f]*)?(#[^\s\x00-\x1f]*)?$"
+_ROOT_RELATIVE = r"^/[^/?#;\s\\\x00-\x1f][^?#;\s\\\x00-\x1f]*(\?[^#\s\x00-\x1f]*)?(#[^\s\x00-\x1f]*)?\z|^/(\?[^#\s\x00-\x1f]*)?(#[^\s\x00-\x1f]*)?\z"
 # Absolute http(s) link with the same restrictions.
-_ABSOLUTE = r"^https?://[^/?#;\s\\\x00-\x1f]+(/[^?#;\s\\\x00-\x1f]*)?(\?[^#\s\x00-\x1f]*)?(#[^\s\x00-\x1f]*)?$"
+_ABSOLUTE = r"^https?://[^/?#;\s\\\x00-\x1f]+(/[^?#;\s\\\x00-\x1f]*)?(\?[^#\s\x00-\x1f]*)?(#[^\s\x00-\x1f]*)?\z"
 # Query-only link.
-_QUERY_ONLY = r"^\?[^#\s\x00-\x1f]*(#[^\s\x00-\x1f]*)?$"
+_QUERY_ONLY = r"^\?[^#\s\x00-\x1f]*(#[^\s\x00-\x1f]*)?\z"
 # Dot segments in the path part, and empty trailing query or fragment markers.
-_DOT_SEGMENT = r"^[^?#]*(^|/)\.\.?(/|$|\?|#)"
-_EMPTY_TAIL = r"(\?$|\?#|#$)"
+_DOT_SEGMENT = r"^[^?#]*(^|/)\.\.?(/|\z|\?|#)"
+_EMPTY_TAIL = r"(\?\z|\?#|#\z)"
 
 
 @F.pandas_udf(T.StringType())

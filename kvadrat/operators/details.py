@@ -13,18 +13,19 @@ from pyspark.sql import functions as F
 
 from ..functions.text import clean_label, strip_space
 from ..layout import DEFAULT_LAYOUT, Layout
+from ..session import cut_lineage
 
 
 def detail_snapshots(parsed: DataFrame, item_urls: DataFrame) -> DataFrame:
     """Parsed snapshots whose URL is one of ``item_urls`` (column item_url).
 
-    A semi-join on the URL: a promoted listing whose URL holds a large share
-    of all snapshots is split across tasks by adaptive skew-join handling.
-    Replayed copies collapse on (url, snapshot_id), a grouping the join's
-    partitioning by URL already satisfies.
+    A semi-join on the URL.  A promoted listing can hold a large share of all
+    snapshots; Spark splits such a URL over tasks when the join reads stored
+    URLs and nothing above it needs its partitioning, so the URL set is stored
+    first and replayed copies collapse by snapshot_id.
     """
-    urls = item_urls.select(F.col("item_url").alias("url")).distinct()
-    return parsed.join(urls, "url", "left_semi").dropDuplicates(["url", "snapshot_id"])
+    urls = cut_lineage(item_urls.select(F.col("item_url").alias("url")).distinct())
+    return parsed.join(urls, "url", "left_semi").dropDuplicates(["snapshot_id"])
 
 
 def detail_reason() -> F.Column:

@@ -77,6 +77,9 @@ def chain_heads(edges: DataFrame, preds: DataFrame, max_rounds: int = 64) -> Dat
         if remaining == open_count:
             break  # only pure cycles of interior nodes are left
         open_count = remaining
+    else:
+        if open_count:
+            raise RuntimeError(f"{open_count} edges have no chain head after {max_rounds} rounds")
     return state.where(F.col("done")).select("eid", F.col("ptr").alias("head"))
 
 
@@ -123,7 +126,8 @@ def _both_ways(e: DataFrame, group: list[str]) -> DataFrame:
 def _large_star(e: DataFrame, group: list[str]) -> DataFrame:
     both = _both_ways(e, group)
     m = both.groupBy(*group, "x").agg(F.min("y").alias("mn"))
-    m = m.select(*group, "x", F.least("x", "mn").alias("m"))
+    # Stored, so that Spark can split the join at a node with very many edges.
+    m = cut_lineage(m.select(*group, "x", F.least("x", "mn").alias("m")))
     return both.where(F.col("y") > F.col("x")).join(m, [*group, "x"]).select(
         *group, F.least("y", "m").alias("a"), F.greatest("y", "m").alias("b")
     ).where(F.col("a") != F.col("b")).distinct()
@@ -132,7 +136,7 @@ def _large_star(e: DataFrame, group: list[str]) -> DataFrame:
 def _small_star(e: DataFrame, group: list[str]) -> DataFrame:
     # Every undirected edge (a < b) belongs to the smaller-neighbour set of b:
     # connect each of b's smaller neighbours, and b itself, to their minimum m.
-    m = e.groupBy(*group, "b").agg(F.min("a").alias("m"))
+    m = cut_lineage(e.groupBy(*group, "b").agg(F.min("a").alias("m")))
     spokes = e.join(m, [*group, "b"]).select(*group, F.least("a", "m").alias("a"), F.greatest("a", "m").alias("b"))
     own = m.select(*group, F.col("m").alias("a"), F.col("b").alias("b"))
     return spokes.unionByName(own).where(F.col("a") != F.col("b")).distinct()
@@ -162,6 +166,8 @@ def connected_components(edges: DataFrame, group: list[str] | None = None, max_r
         if _is_star_forest(e, group):
             break
         e = cut_lineage(_small_star(_large_star(e, group), group))
+    else:
+        raise RuntimeError(f"components are not complete after {max_rounds} rounds")
     labels = e.select(*group, F.col("b").alias("node"), F.col("a").alias("component"))
     return nodes.join(labels, [*group, "node"], "left").select(
         *group, "node", F.coalesce("component", "node").alias("component")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.urls import resolve_links
+from ..session import cut_lineage
 from .cards import page_cards
 
 CARD_FIELDS = ["title", "price", "address", "date"]
@@ -275,7 +276,9 @@ def listing_price_history(chain: DataFrame, parsed: DataFrame) -> DataFrame:
     of valid cards showing it; an aggregation, combined map-side.
     """
     pages = chain.select("base_url", "url").distinct()
-    snaps = parsed.join(pages.select("url").distinct(), "url", "left_semi").dropDuplicates(["url", "snapshot_id"])
+    # Stored URLs and copies collapsed by id let Spark split a page that was fetched very often.
+    urls = cut_lineage(pages.select("url").distinct())
+    snaps = parsed.join(urls, "url", "left_semi").dropDuplicates(["snapshot_id"])
     valid = page_cards(snaps).where(F.col("reason").isNull())
     sightings = valid.join(pages, "url").select(
         resolve_links(F.col("base_url"), F.col("href")).alias("item_url"), "price", "fetched_at", "snapshot_id"

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import NUMBER, is_number, normalize_address, parse_number, strip_space
+from ..functions.text import FULL_NUMBER, is_number, normalize_address, parse_number, strip_space
 
 
 def _in_range(lat: F.Column, lon: F.Column) -> F.Column:
@@ -133,10 +133,10 @@ def gazetteer_ambiguous_addresses(gazetteer: DataFrame) -> DataFrame:
     )
 
 
-def checked_point(texts: DataFrame, pattern: str = NUMBER) -> DataFrame:
+def checked_point(texts: DataFrame, pattern: str = FULL_NUMBER) -> DataFrame:
     """Parse lat_text/lon_text into a point with status missing, bad or ok.
 
-    ``pattern`` is the accepted number form (``NUMBER`` allows an exponent,
+    ``pattern`` is the accepted number form (``FULL_NUMBER`` allows an exponent,
     ``PLAIN_DECIMAL`` does not).
     """
     lat = parse_number(F.col("lat_text"), pattern)

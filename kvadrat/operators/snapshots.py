@@ -23,6 +23,8 @@ from ..sources.tables import read_snapshots, table_path
 from ..storage import source_fingerprint, stored
 from .ordering import prior_max
 
+#: Session setting: deal pages out over so many tasks before parsing.  Unset, they stay where they are read.
+PARSE_PARTITIONS = "kvadrat.parse.partitions"
 LATE_AFTER = "INTERVAL 24 HOURS"
 # Empty or only Unicode whitespace; anchored, so a page body is scanned once.
 BLANK = r"(?U)\A\s*\z"
@@ -52,17 +54,14 @@ def latest_snapshot_keys(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def latest_snapshot_per_url(snapshots: DataFrame, broadcast_limit_rows: int = 20_000_000) -> DataFrame:
+def latest_snapshot_per_url(snapshots: DataFrame) -> DataFrame:
     """One row per URL with its latest snapshot's columns and n_snapshots.
 
     The latest keys are computed without reading page bodies.  Fetching the
-    bodies back is a join on snapshot_id: when the key table is proven small
-    (counted, at most ``broadcast_limit_rows`` rows of two longs) it is
-    broadcast so the page bodies never move; beyond that it is a shuffle join.
+    bodies back is a join on snapshot_id, which Spark plans by the size of the
+    stored key table.
     """
     keys = cut_lineage(latest_snapshot_keys(snapshots).select("snapshot_id", "n_snapshots"))
-    if keys.count() <= broadcast_limit_rows:
-        keys = F.broadcast(keys)
     rows = snapshots.select("snapshot_id", "url", "fetched_at", "status", "html")
     return (
         rows.join(keys, "snapshot_id")
@@ -145,12 +144,10 @@ def parse_snapshots(snapshots: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> Da
             yield pa.RecordBatch.from_arrays(cols, schema=arrow_out)
 
     src = snapshots.select("snapshot_id", "url", "fetched_at", "status", "html")
-    # Parsing is CPU-bound per page.  A large crawl is read in many splits
-    # already; only an input with fewer splits than cores (a small table in
-    # one row group) is spread out first, which costs one small shuffle.
-    cores = spark.sparkContext.defaultParallelism
-    if src.rdd.getNumPartitions() < cores:
-        src = src.repartition(cores)
+    # Parsing is CPU-bound per page.  A large crawl is read in many splits; a
+    # session over tables of one row group can ask for the pages to be dealt out.
+    if parts := spark.conf.get(PARSE_PARTITIONS, None):
+        src = src.repartition(int(parts))
     return src.mapInArrow(parse_batches, out_schema)
 
 

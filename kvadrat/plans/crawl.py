@@ -24,11 +24,12 @@ from ..storage import source_fingerprint, stored
 
 class Crawl:
     def __init__(self, spark: SparkSession, tables_dir: str, layout: Layout = DEFAULT_LAYOUT,
-                 max_pages: int = pagination.DEFAULT_MAX_PAGES):
+                 max_pages: int = pagination.DEFAULT_MAX_PAGES, start_urls: tuple[str, ...] | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
         self.layout = layout
         self.max_pages = max_pages
+        self.start_urls = start_urls
 
     @cached_property
     def _key(self) -> str:
@@ -38,7 +39,7 @@ class Crawl:
             table_path(self.tables_dir, "page_snapshots"),
             table_path(self.tables_dir, "saved_searches"),
         )
-        settings = hashlib.sha256(f"{self.layout!r}|{self.max_pages}".encode()).hexdigest()[:12]
+        settings = hashlib.sha256(f"{self.layout!r}|{self.max_pages}|{self.start_urls}".encode()).hexdigest()[:12]
         return f"{files}-{settings}"
 
     def _stored(self, name: str, build) -> DataFrame:
@@ -55,6 +56,9 @@ class Crawl:
 
     @cached_property
     def searches(self) -> DataFrame:
+        """The searches to walk: the saved ones, or the start URLs given instead."""
+        if self.start_urls is not None:
+            return self.spark.createDataFrame([(u,) for u in self.start_urls], "base_url string")
         return seeds(read_saved_searches(self.spark, self.tables_dir))
 
     # -- result pages -------------------------------------------------------
@@ -108,7 +112,7 @@ class Crawl:
 
     @cached_property
     def state(self) -> DataFrame:
-        return attributes.latest_write(self.observations)
+        return self._stored("attribute_state", lambda: attributes.latest_write(self.observations))
 
     # -- listings -----------------------------------------------------------
     @cached_property

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import NUMBER
+from ..functions.text import FULL_NUMBER
 from ..operators import attributes, cards, details, listings, snapshots
 from ..operators.locations import checked_point
 from ..session import new_run_path
@@ -226,7 +226,7 @@ def listing_table(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return table
 
 
-def listing_points(spark: SparkSession, tables_dir: str, pattern: str = NUMBER) -> DataFrame:
+def listing_points(spark: SparkSession, tables_dir: str, pattern: str = FULL_NUMBER) -> DataFrame:
     """Each listing's coordinate strings parsed into a checked point."""
     table = Crawl(spark, tables_dir).listing_table
     return checked_point(table.select(
@@ -265,6 +265,42 @@ def listings_upsert_batch(spark: SparkSession, tables_dir: str, cutoff: int, sta
     return merge_into_state(spark, state_path, obs.where(F.col("snapshot_id") > cutoff))
 
 
+def listings_for_search(spark: SparkSession, tables_dir: str, start_url: str, out_dir: str | None = None) -> DataFrame:
+    """The listings shown by one search's result pages, with their attributes.
+
+    ``start_url`` need not be a saved search.  The wide CSV, column profile,
+    preview and count are written under ``out_dir``, as for the full table.
+    """
+    crawl = Crawl(spark, tables_dir, start_urls=(start_url,))
+    out_dir = out_dir or new_run_path(spark, "listings_for_search")
+    sightings = crawl.listing_cards
+    first = F.min(F.struct("page_no", "card_pos"))
+    latest = F.min_by(F.struct("title", "price", "address", "date"), F.struct(
+        -F.unix_micros("page_fetched_at"), -F.col("page_snapshot_id"), "card_pos", "page_no"))
+    cards = sightings.groupBy("item_url").agg(first.alias("first"), latest.alias("card"))
+    attrs = crawl.state.groupBy("item_url").agg(F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("attrs"))
+    cards.join(attrs, "item_url").select(
+        "item_url", "first.*", "card.*", "attrs").write.parquet(f"{out_dir}/listings")
+    table = spark.read.parquet(f"{out_dir}/listings")
+    named = table.withColumn("base_url", F.lit(start_url))
+    write_listings_csv(listings.listings_wide_all_keys(named, crawl.key_catalog), f"{out_dir}/csv")
+    listings.listings_profile(named, crawl.state).write.parquet(f"{out_dir}/profile")
+    table.orderBy("page_no", "card_pos").limit(5).write.parquet(f"{out_dir}/preview")
+    table.agg(F.count("*").alias("listings")).write.parquet(f"{out_dir}/count")
+    return table
+
+
+def search_page_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Age of the latest snapshot of every result page when the crawl ended."""
+    crawl = Crawl(spark, tables_dir)
+    fetched = crawl.raw_snapshots.groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
+    # One row: the end of the crawl.
+    end = crawl.raw_snapshots.agg(F.max("fetched_at").alias("end_at"))
+    age = F.floor((F.unix_micros("end_at") - F.unix_micros("fetched_at")) / 1_000_000).cast("bigint")
+    return crawl.chain.join(fetched, "url", "left").crossJoin(F.broadcast(end)).select(
+        "base_url", "page_no", "url", "fetched_at", age.alias("age_seconds"))
+
+
 def listing_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prices each listing was shown at across all fetches of its result pages."""
     crawl = Crawl(spark, tables_dir)

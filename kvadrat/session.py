@@ -28,6 +28,7 @@ def local_session(cores: int = 8, app: str = "kvadrat", conf: dict[str, str] | N
         builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(cores))
+        .config("kvadrat.parse.partitions", str(cores))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

@@ -26,7 +26,7 @@ def test_fixture_links(spark):
     assert got == [urljoin(base, h) for h in hrefs]
 
 
-_chars = st.sampled_from(list("ab/.?#=&;% :-_") + ["\t", "\xa0", "ё"])
+_chars = st.sampled_from(list("ab/.?#=&;% :-_") + ["\t", "\n", "\xa0", "ё"])
 
 
 @settings(max_examples=60, deadline=None)
@@ -93,5 +93,5 @@ def test_checked_point_number_forms(spark):
     loose = {r["item_url"]: (r["status"], r["lat"]) for r in locations.checked_point(texts).collect()}
     strict = {r["item_url"]: r["status"] for r in locations.checked_point(texts, PLAIN_DECIMAL).collect()}
     assert loose == {"a": ("ok", 55.1), "b": ("ok", 10.0), "c": ("bad", None), "d": ("missing", None),
-                     "e": ("bad", None), "f": ("ok", 0.5)}
+                     "e": ("bad", None), "f": ("bad", None)}
     assert strict == {"a": "ok", "b": "bad", "c": "bad", "d": "missing", "e": "bad", "f": "bad"}
