@@ -12,7 +12,7 @@ _STEP = np.uint64(0x100000001B3)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 MEMO_WORDS = 400_000
 #: New words whose features are computed at once; their n-grams take far more room than they do.
-NEW_WORDS = 20_000
+NEW_WORDS = 8_000
 
 
 def gram_rows(words: list[bytes], sizes: tuple[int, ...], buckets: int) -> tuple[np.ndarray, np.ndarray]:

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from ..session import new_run_path, ship_package
 
 #: Rows and text bytes handled at once inside a task.
-SLICE_ROWS = 2000
-SLICE_BYTES = 16_000_000
+SLICE_ROWS = 1000
+SLICE_BYTES = 8_000_000
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
