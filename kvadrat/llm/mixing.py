@@ -33,7 +33,7 @@ WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 BLOCK_WORDS = 512
 SHARD_BLOCKS = 2048
-BUCKET_ROWS = 20_000
+BUCKET_ROWS = 2_000
 
 
 def share_targets(sizes: list[int], weights: list[float], most: int = MAX_REPEATS) -> list[float]:
