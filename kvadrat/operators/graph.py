@@ -1,10 +1,9 @@
 """Distributed graph algorithms on edge DataFrames.
 
 * ``simplify_edges`` merges chains of edges through interior nodes (nodes
-  that are neither junctions nor dead ends) into single edges.  Each edge
-  learns its predecessor inside a chain, then pointer jumping (list ranking)
-  finds every edge's chain head in O(log L) rounds of self-joins, L being the
-  longest chain.
+  that are neither junctions nor dead ends) into single edges.  Stretches of
+  a chain are joined to the stretch that follows, which doubles them, so
+  O(log L) rounds of self-joins reach both ends, L being the longest chain.
 * ``connected_components`` labels nodes with the smallest node id of their
   weakly connected component using the alternating large-star / small-star
   rounds of Kiveris et al., "Connected Components in MapReduce and Beyond"
@@ -26,61 +25,66 @@ from ..session import cut_lineage
 EDGE_ID = ["way_id", "pos", "u"]
 
 
-def _predecessors(edges: DataFrame, junctions: DataFrame) -> DataFrame:
-    """For edges leaving an interior node, the edge that continues into it.
+def _successors(edges: DataFrame, junctions: DataFrame) -> DataFrame:
+    """For edges arriving at an interior node, the edges that continue from it.
 
     At an interior node n with neighbours {a, b}, an edge arriving from a
     continues on an edge leaving towards b.  Parallel edges are paired by
-    rank (ordered by edge id) within each (node, other end) group, so every
-    edge has at most one predecessor and one successor.
+    rank (ordered by edge id); where one side has more of them, the surplus
+    shares the last edge of the other side, so no path is lost.  A street
+    drawn twice thus gives two paths, not one per combination of its pieces.
     """
     interior = junctions.where(~F.col("endpoint")).select(F.col("node_id").alias("n"))
     eid = F.struct(*EDGE_ID)
-    ins = edges.join(interior, edges["v"] == interior["n"]).select(
-        "n", F.col("u").alias("x"), eid.alias("in_id")
-    )
-    ins = ins.withColumn("r", F.row_number().over(Window.partitionBy("n", "x").orderBy("in_id")))
-    outs = edges.join(interior, edges["u"] == interior["n"]).select(
-        "n", F.col("v").alias("y"), eid.alias("out_id")
+
+    def ranked(end: str, other: str, side: str) -> DataFrame:
+        group = Window.partitionBy("n", side)
+        return edges.join(interior, F.col(end) == F.col("n")).select(
+            "n", F.col(other).alias(side), eid.alias(f"{side}_id")
+        ).withColumn(f"{side}_rank", F.row_number().over(group.orderBy(f"{side}_id"))).withColumn(
+            f"{side}_last", F.count("*").over(group))
+
+    came, goes = F.col("came_rank"), F.col("goes_rank")
+    paired = (
+        (came == goes)
+        | ((came == F.col("came_last")) & (goes > came))
+        | ((goes == F.col("goes_last")) & (came > goes))
     )
-    outs = outs.withColumn("r", F.row_number().over(Window.partitionBy("n", "y").orderBy("out_id")))
-    paired = outs.join(ins, ["n", "r"]).where(F.col("x") != F.col("y"))
-    return paired.select(F.col("out_id").alias("eid"), F.col("in_id").alias("pred"))
+    return ranked("v", "u", "came").join(ranked("u", "v", "goes"), "n").where(
+        (F.col("came") != F.col("goes")) & paired
+    ).select(F.col("came_id").alias("eid"), F.col("goes_id").alias("next"))
 
 
-def chain_heads(edges: DataFrame, preds: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """eid -> head (first edge of its chain); edges on pure cycles are absent.
+def chain_paths(edges: DataFrame, junctions: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """Every path from an edge through interior nodes to the next kept node.
 
-    ``preds`` maps an edge id to the edge continuing into it (``_predecessors``).
+    A row is a stretch of a path: its first edge, the edge that follows it
+    (null at a kept node) and what the merged edge needs.  Each round appends
+    to every open stretch the stretch that follows, doubling its length.
+    Stretches that end at an interior node without a way on, and cycles made
+    only of interior nodes, are absent.
     """
-    eid = F.struct(*EDGE_ID)
-    state = edges.select(eid.alias("eid")).join(preds, "eid", "left").select(
-        "eid",
-        F.coalesce("pred", "eid").alias("ptr"),
-        F.col("pred").isNull().alias("done"),
-    )
+    kept = junctions.where("endpoint").select(F.col("node_id").alias("v"), F.lit(True).alias("ends"))
+    one = lambda name: F.array_compact(F.array(name))
+    state = edges.join(kept, "v", "left").withColumn("eid", F.struct(*EDGE_ID)).join(
+        _successors(edges, junctions), "eid", "left"
+    ).where("ends or next is not null").select(
+        "eid", "next", "v", "length", one("name").alias("name"), one("highway").alias("highway"), one("way_id").alias("way_ids"))
     state = cut_lineage(state)
-    open_count = state.where(~F.col("done")).count()
+    open_starts = None
     for _ in range(max_rounds):
-        if open_count == 0:
-            break
-        target = state.select(F.col("eid").alias("t_eid"), F.col("ptr").alias("t_ptr"), F.col("done").alias("t_done"))
-        todo = state.where(~F.col("done")).join(target, F.col("ptr") == F.col("t_eid"))
-        # A pointer at a finished edge has reached the head (that edge's ptr).
-        advanced = todo.select(
-            "eid",
-            F.col("t_ptr").alias("ptr"),
-            F.col("t_done").alias("done"),
-        )
-        state = cut_lineage(state.where(F.col("done")).unionByName(advanced))
-        remaining = state.where(~F.col("done")).count()
-        if remaining == open_count:
-            break  # only pure cycles of interior nodes are left
-        open_count = remaining
+        following = state.select(F.col("eid").alias("at"), *[F.col(c).alias(f"{c}_on") for c in state.columns[1:]])
+        left = state.where("next is not null").select("eid").distinct().count()
+        if left in (0, open_starts):
+            break  # all done, or only cycles of interior nodes are left
+        open_starts = left
+        longer = state.join(following, F.col("next") == F.col("at")).select(
+            "eid", F.col("next_on").alias("next"), F.col("v_on").alias("v"), (F.col("length") + F.col("length_on")).alias("length"),
+            *[F.array_union(c, f"{c}_on").alias(c) for c in ("name", "highway", "way_ids")])
+        state = cut_lineage(state.where("next is null").unionByName(longer))
     else:
-        if open_count:
-            raise RuntimeError(f"{open_count} edges have no chain head after {max_rounds} rounds")
-    return state.where(F.col("done")).select("eid", F.col("ptr").alias("head"))
+        raise RuntimeError(f"{open_starts} edges have no complete path after {max_rounds} rounds")
+    return state.where("next is null").drop("next")
 
 
 def simplify_edges(edges: DataFrame, junctions: DataFrame) -> DataFrame:
@@ -88,23 +92,12 @@ def simplify_edges(edges: DataFrame, junctions: DataFrame) -> DataFrame:
 
     Output: u, v, edge_key, length (sum), name, highway (sorted distinct
     non-null values), way_ids (sorted distinct).  edge_key numbers edges that
-    share (u, v) from 0 by length, then way_ids.
+    share (u, v) from 0 by length (to a micrometre), then way_ids.
     """
-    eid = F.struct(*EDGE_ID)
-    # Predecessor links feed both the pointer jumping and the chain ends; store once.
-    preds = cut_lineage(_predecessors(edges, junctions))
-    heads = chain_heads(edges, preds)
-    tagged = edges.withColumn("eid", eid).join(heads, "eid")
-    has_succ = preds.select(F.col("pred").alias("eid")).withColumn("_has_succ", F.lit(True))
-    tagged = tagged.join(has_succ, "eid", "left")
-    merged = tagged.groupBy("head").agg(
-        F.max_by("v", F.col("_has_succ").isNull()).alias("v"),
-        F.sum("length").alias("length"),
-        F.array_sort(F.collect_set("name")).alias("name"),
-        F.array_sort(F.collect_set("highway")).alias("highway"),
-        F.array_sort(F.collect_set("way_id")).alias("way_ids"),
-    ).withColumn("u", F.col("head.u"))
-    key_order = Window.partitionBy("u", "v").orderBy("length", "way_ids", "head")
+    starts = junctions.where("endpoint").select(F.col("node_id").alias("u"))
+    merged = chain_paths(edges, junctions).withColumn("u", F.col("eid.u")).join(starts, "u", "left_semi")
+    merged = merged.select("u", "v", "eid", "length", *[F.array_sort(c).alias(c) for c in ("name", "highway", "way_ids")])
+    key_order = Window.partitionBy("u", "v").orderBy(F.round("length", 6), "way_ids", "eid")
     return merged.select(
         "u", "v", (F.row_number().over(key_order) - 1).cast("int").alias("edge_key"),
         "length", "name", "highway", "way_ids",

@@ -168,6 +168,22 @@ def test_report_rows_are_largest_piece_of_box_edges(spark, scale):
     assert joined.where(F.col("count").isNull() | (F.col("count") != F.col("n_edges"))).count() == 0
 
 
+def test_parallel_streets_after_an_interior_node_each_give_a_path(spark):
+    nodes = [(i, 0.0, 0.001 * i) for i in range(1, 4)]
+    ways = [(1, [1, 2], {"highway": "residential"}),
+            (2, [2, 3], {"highway": "residential", "oneway": "yes"}),
+            (3, [2, 3], {"highway": "residential", "oneway": "yes"})]
+    rows = _simplify(spark, nodes, ways).collect()
+    assert sorted((r["u"], r["v"], r["edge_key"], r["way_ids"]) for r in rows) == [(1, 3, 0, [1, 2]), (1, 3, 1, [1, 3])]
+
+
+def test_street_drawn_twice_gives_two_paths(spark):
+    nodes = [(i, 0.0, 0.001 * i) for i in range(1, 8)]
+    ways = [(w, list(range(1, 8)), {"highway": "primary", "oneway": "yes"}) for w in (1, 2)]
+    rows = _simplify(spark, nodes, ways).collect()
+    assert sorted((r["u"], r["v"], r["way_ids"]) for r in rows) == [(1, 7, [1]), (1, 7, [2])]
+
+
 def _walk_simplify(edges):
     """Plain-Python chain merge: follow each edge out of a kept node through
     interior nodes (in from one neighbour, out to the other) to a kept node."""
