@@ -21,6 +21,8 @@ FULL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 # A plain decimal without exponent: optional sign, digits, optional point
 # with fraction digits.
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# An unsigned decimal with a point or a comma.
+AMOUNT = r"\A[0-9]+([.,][0-9]+)?\z"
 
 
 def strip_space(col: Column) -> Column:
@@ -45,6 +47,12 @@ def parse_number(col: Column, pattern: str = NUMBER) -> Column:
     return F.when(stripped.rlike(pattern), stripped.try_cast("double"))
 
 
+def amount(col: Column) -> Column:
+    """A price or area as a double: digits, optionally a point or comma and more digits; else null."""
+    stripped = strip_space(col)
+    return F.when(stripped.rlike(AMOUNT), F.replace(stripped, F.lit(","), F.lit(".")).cast("double"))
+
+
 def clean_label(col: Column) -> Column:
     """Attribute label: stripped, every ':' removed, stripped again."""
     return strip_space(F.regexp_replace(strip_space(col), ":", ""))

@@ -37,6 +37,8 @@ class Layout:
     label_token: str = "label-plain-x7Tm"
     # Unit removed from values when items are read as delimited text.
     area_unit: str = "м²"
+    # Attribute that holds a listing's floor area.
+    area_key: str = "Общая площадь"
 
 
 DEFAULT_LAYOUT = Layout()

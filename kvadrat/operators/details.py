@@ -100,7 +100,9 @@ def merged_entries(valid: DataFrame) -> DataFrame:
     numbered = F.transform(
         seq, lambda e, i: F.struct(e["key"].alias("key"), e["value"].alias("value"), (i + 1).alias("pos"))
     )
-    return valid.select("snapshot_id", "url", "fetched_at", _keep_last_per_key(numbered).alias("entries"))
+    # A column of its own, so that texts are cleaned once and not in every comparison.
+    cleaned = valid.select("snapshot_id", "url", "fetched_at", numbered.alias("entries"))
+    return cleaned.withColumn("entries", _keep_last_per_key(F.col("entries")))
 
 
 def merged_detail_attributes(valid: DataFrame) -> DataFrame:

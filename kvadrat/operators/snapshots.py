@@ -30,44 +30,59 @@ LATE_AFTER = "INTERVAL 24 HOURS"
 BLANK = r"(?U)\A\s*\z"
 
 
-def _latest_order() -> F.Column:
+def latest_fetches(snapshots: DataFrame) -> DataFrame:
+    """Per URL: attempts (distinct snapshots), last_status and last_fetched_at.
+
+    Reads no page body.  ``max`` of a struct and the distinct count both
+    aggregate map-side, so a URL holding a large share of all rows is combined
+    before the shuffle.
+    """
     # Latest = greatest (fetched_at, snapshot_id); replayed copies tie exactly.
-    return F.struct("fetched_at", "snapshot_id")
+    latest = F.max(F.struct("fetched_at", "snapshot_id", "status")).alias("latest")
+    return snapshots.groupBy("url").agg(latest, F.countDistinct("snapshot_id").alias("attempts")).select(
+        "url", "attempts", F.col("latest.status").alias("last_status"), F.col("latest.fetched_at").alias("last_fetched_at"))
 
 
-def latest_snapshot_keys(snapshots: DataFrame) -> DataFrame:
-    """url, snapshot_id, fetched_at of the latest snapshot, and n_snapshots.
+def _places(snapshots: DataFrame, *columns: str) -> DataFrame:
+    """The columns with each stored row's place: its file and its number there.
 
-    Reads only url, snapshot_id and fetched_at.  ``max`` of a struct and the
-    distinct count both aggregate map-side, so a URL holding a large share of
-    all rows is combined before the shuffle.
+    Replayed copies differ in nothing else, so the place is what picks one of
+    them without comparing page bodies.  ``snapshots`` is read from Parquet.
     """
-    agg = snapshots.groupBy("url").agg(
-        F.max(_latest_order()).alias("latest"),
-        F.countDistinct("snapshot_id").alias("n_snapshots"),
-    )
-    return agg.select(
-        "url",
-        F.col("latest.snapshot_id").alias("snapshot_id"),
-        F.col("latest.fetched_at").alias("fetched_at"),
-        "n_snapshots",
-    )
+    return snapshots.select(
+        *columns, F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
 
 
 def latest_snapshot_per_url(snapshots: DataFrame) -> DataFrame:
     """One row per URL with its latest snapshot's columns and n_snapshots.
 
-    The latest keys are computed without reading page bodies.  Fetching the
-    bodies back is a join on snapshot_id, which Spark plans by the size of the
-    stored key table.
+    One stored row per URL is chosen from the narrow columns alone.  The page
+    bodies then meet the chosen places in a join, which Spark plans by the
+    size of the stored key table, and pass no aggregation.
     """
-    keys = cut_lineage(latest_snapshot_keys(snapshots).select("snapshot_id", "n_snapshots"))
-    rows = snapshots.select("snapshot_id", "url", "fetched_at", "status", "html")
-    return (
-        rows.join(keys, "snapshot_id")
-        .dropDuplicates(["snapshot_id"])
-        .select("url", "snapshot_id", "fetched_at", "status", "html", "n_snapshots")
+    chosen = _places(snapshots, "url", "snapshot_id", "fetched_at").groupBy("url").agg(
+        F.max(F.struct("fetched_at", "snapshot_id", "file", "row")).alias("latest"),
+        F.countDistinct("snapshot_id").alias("n_snapshots"),
     )
+    keys = cut_lineage(chosen.select("latest.file", "latest.row", "n_snapshots"))
+    rows = _places(snapshots, "url", "snapshot_id", "fetched_at", "status", "html")
+    return rows.join(keys, ["file", "row"]).drop("file", "row")
+
+
+def without_replays(snapshots: DataFrame, rows: F.Column | None = None) -> DataFrame:
+    """The snapshots that ``rows`` keeps (a condition, default all), each snapshot_id once.
+
+    Surplus copies are found from the ids and places alone and taken out by an
+    anti-join, so no page body is grouped or sorted to compare copies.
+    """
+    ids = _places(snapshots, "snapshot_id")
+    kept = ids.groupBy("snapshot_id").agg(F.min(F.struct("file", "row")).alias("first"), F.count("*").alias("n"))
+    repeated = kept.where("n > 1").select(F.col("snapshot_id").alias("id"), "first")
+    surplus = cut_lineage(ids.join(repeated, F.col("snapshot_id").eqNullSafe(F.col("id"))).where(
+        F.struct("file", "row") != F.col("first")).select("file", "row"))
+    columns = snapshots.columns
+    wanted = snapshots if rows is None else snapshots.where(rows)
+    return _places(wanted, *columns).join(surplus, ["file", "row"], "left_anti").select(*columns)
 
 
 def usable_row() -> F.Column:

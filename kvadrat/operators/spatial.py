@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.geo import BOX_DIST_M, box_dlat, box_dlon
+from ..functions.geo import BOX_DIST_M, box_dlat, box_dlon, haversine_m
 from ..session import cut_lineage, ship_package
 
 CELL_DEG = 0.01
@@ -67,6 +67,23 @@ def nodes_in_boxes(points: DataFrame, nodes: DataFrame, key: list[str], dist_m:
     ).select(*key, "node_id")
 
 
+def places_in_boxes(points: DataFrame, places: DataFrame, key: str, dist_m: float = BOX_DIST_M) -> DataFrame:
+    """Every place inside each point's box, with the distance between them in metres.
+
+    Both sides carry lat and lon; the result has the key, the places' other
+    columns and the distance.
+    """
+    columns = [c for c in places.columns if c not in ("lat", "lon")]
+    gridded = places.select(
+        *columns, F.col("lat").alias("n_lat"), F.col("lon").alias("n_lon"),
+        _cell(F.col("lat")).alias("cy"), _cell(F.col("lon")).alias("cx"),
+    )
+    distance = haversine_m(F.col("lat"), F.col("lon"), F.col("n_lat"), F.col("n_lon"))
+    return _boxes(points, [key], dist_m).join(gridded, ["cy", "cx"]).where(
+        _inside("n_lat", "n_lon", dist_m)
+    ).select(key, *columns, distance.alias("distance"))
+
+
 def edge_endpoints(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Edges with the coordinates of both end nodes (u_lat, u_lon, v_lat, v_lon)."""
     n = nodes.select("node_id", "lat", "lon")

@@ -35,10 +35,8 @@ def snapshot_ingest_validation(spark: SparkSession, tables_dir: str, out_dir: st
     out_dir = out_dir or new_run_path(spark, "snapshot_ingest")
     checks.write.mode("overwrite").parquet(f"{out_dir}/checks")
     stored = spark.read.parquet(f"{out_dir}/checks")
-    # Usability is decided row by row, so the clean copy needs no join; the
-    # one shuffle collapses replayed copies of usable pages.
-    (crawl.raw_snapshots.where(snapshots.usable_row()).dropDuplicates(["snapshot_id"])
-        .write.mode("overwrite").parquet(f"{out_dir}/clean"))
+    snapshots.without_replays(crawl.raw_snapshots, snapshots.usable_row()).write.mode(
+        "overwrite").parquet(f"{out_dir}/clean")
     stored.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     return stored
 
@@ -98,10 +96,10 @@ def approx_daily_fetched_urls(spark: SparkSession, tables_dir: str) -> DataFrame
     snaps = Crawl(spark, tables_dir).raw_snapshots
     # UTC day from epoch seconds, independent of the session time zone.
     day = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86400).cast("int"))
-    return snaps.groupBy(day.alias("day")).agg(
-        listings.approx_distinct("url").alias("approx_urls"),
-        F.countDistinct("snapshot_id").alias("snapshots"),
-    )
+    # Apart from the exact count, which groups by snapshot, a day needs one sketch per task.
+    urls = snaps.groupBy(day.alias("day")).agg(listings.approx_distinct("url").alias("approx_urls"))
+    exact = snaps.groupBy(day.alias("exact_day")).agg(F.countDistinct("snapshot_id").alias("snapshots"))
+    return urls.join(exact, F.col("day").eqNullSafe(F.col("exact_day"))).select("day", "approx_urls", "snapshots")
 
 
 def detail_page_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -301,6 +299,23 @@ def search_page_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
         "base_url", "page_no", "url", "fetched_at", age.alias("age_seconds"))
 
 
+def crawl_fetch_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Result pages and listing pages that an interrupted crawl still has to fetch.
+
+    A result page is due while its latest snapshot is missing or shows no
+    card, a listing page until one of its snapshots was valid.
+    """
+    crawl = Crawl(spark, tables_dir)
+    searches = F.countDistinct("base_url").alias("searches")
+    pages = crawl.chain.where(F.col("stop_reason").isin("missing_page", "no_cards")).groupBy("url").agg(searches)
+    unread = crawl.url_status.where("status <> 'ok'").select("item_url")
+    items = crawl.listing_cards.groupBy("item_url").agg(searches).join(unread, "item_url")
+    due = pages.withColumn("kind", F.lit("result_page")).unionByName(
+        items.withColumnRenamed("item_url", "url").withColumn("kind", F.lit("listing_page")))
+    return due.join(snapshots.latest_fetches(crawl.raw_snapshots), "url", "left").select(
+        "url", "kind", "searches", F.coalesce("attempts", F.lit(0)).alias("attempts"), "last_status", "last_fetched_at")
+
+
 def listing_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prices each listing was shown at across all fetches of its result pages."""
     crawl = Crawl(spark, tables_dir)

@@ -17,7 +17,8 @@ from ..operators import graph, locations, roads, spatial
 from ..session import new_run_path
 from ..sources.csv_sinks import read_roads_csv, write_roads_csv
 from ..storage import exists as storage_exists
-from ..functions.text import PLAIN_DECIMAL
+from ..functions.text import PLAIN_DECIMAL, amount
+from .crawl import Crawl
 from .listing_jobs import listing_points
 from .network import Network
 
@@ -214,3 +215,26 @@ def listing_nearby_roads(spark: SparkSession, tables_dir: str) -> DataFrame:
     points = listing_points(spark, tables_dir, PLAIN_DECIMAL).where(F.col("status") == "ok").select(
         "item_url", "lat", "lon")
     return spatial.box_report(points, net.located_edges, "item_url")
+
+
+def listing_site_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every listing with its price and area as numbers, its point and the streets around it."""
+    crawl = Crawl(spark, tables_dir)
+    points = listing_points(spark, tables_dir, PLAIN_DECIMAL).select("item_url", "lat", "lon")
+    streets = listing_nearby_roads(spark, tables_dir).groupBy("item_url").agg(
+        F.count("*").alias("edges"), F.sum("length").alias("length"))
+    area = F.replace(F.col("attrs")[crawl.layout.area_key], F.lit(crawl.layout.area_unit), F.lit(""))
+    has_point = F.col("lat").isNotNull()
+    return crawl.listing_table.join(points, "item_url").join(streets, "item_url", "left").select(
+        "item_url", "title", "address", amount(F.col("price")).alias("price"), amount(area).alias("area"), "lat", "lon",
+        F.when(has_point, F.coalesce("edges", F.lit(0))).alias("street_edges"),
+        F.when(has_point, F.coalesce("length", F.lit(0.0))).alias("street_length"))
+
+
+def listings_near_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings in the 1000 m box around each location query, with their distance."""
+    places = listing_points(spark, tables_dir).where("status = 'ok'").select("item_url", "lat", "lon").join(
+        Crawl(spark, tables_dir).listing_table.select("item_url", "title", "price", "address"), "item_url")
+    queries = locations.located_points(Network(spark, tables_dir).points())
+    return spatial.places_in_boxes(queries, places, "query_id").select(
+        "query_id", "item_url", "distance", "title", "price", "address")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import uuid
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,14 +64,26 @@ def code_version() -> str:
 def stored(spark: SparkSession, name: str, key: str, build) -> DataFrame:
     """Read table ``name/key`` from the work folder, building it if absent.
 
-    The key is combined with the package's code version.
+    The key is combined with the package's code version.  Every build writes a
+    folder of its own and readers take a finished one, so sessions that build
+    the same table at once never touch each other's files.
     """
-    path = work_path(spark, "tables", name, f"{key}-{code_version()}")
-    if not exists(spark, path.rstrip("/") + "/_SUCCESS"):
-        build().write.mode("overwrite").parquet(path)
+    folder = work_path(spark, "tables", name, f"{key}-{code_version()}")
+    if path := _finished_build(spark, folder):
+        return spark.read.parquet(path)
+    path = f"{folder}/{uuid.uuid4().hex}"
+    build().write.parquet(path)
     return spark.read.parquet(path)
 
 
+def _finished_build(spark: SparkSession, folder: str) -> str | None:
+    fs, jpath = _fs(spark, folder)
+    if not fs.exists(jpath):
+        return None
+    builds = sorted(st.getPath().toString() for st in fs.listStatus(jpath))
+    return next((path for path in builds if exists(spark, f"{path}/_SUCCESS")), None)
+
+
 class VersionedTable:
     """A table updated in place as numbered versions under one folder.
 

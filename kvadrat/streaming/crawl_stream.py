@@ -31,6 +31,7 @@ from ..sources.tables import seeds
 from ..storage import VersionedTable, _fs
 
 PAGE_COLUMNS = ["url", "snapshot_id", "fetched_at", "html_null", "n_cards", "next_href", "cards"]
+OBSERVATIONS = "item_url string, key string, value string, fetched_at timestamp, snapshot_id bigint"
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
@@ -129,8 +130,7 @@ class CrawlStream:
             self.pages.write_version(cards.latest_pages(pages.dropDuplicates(["snapshot_id"])), target)
         state_version = self.state.current_version() or 0
         if state_version < target:
-            obs_schema = "item_url string, key string, value string, fetched_at timestamp, snapshot_id bigint"
-            new_obs = self._log_after("observations", obs_schema, state_version)
+            new_obs = self._log_after("observations", OBSERVATIONS, state_version)
             current = self.state.read() if state_version else None
             if new_obs is None:
                 merged = current
@@ -143,10 +143,14 @@ class CrawlStream:
 
     # -- outputs ------------------------------------------------------------
     def _parsed(self) -> DataFrame:
+        if not self._batches("parsed"):
+            return self.spark.createDataFrame([], schemas.PARSED_SNAPSHOTS)
         return self.spark.read.schema(schemas.PARSED_SNAPSHOTS).parquet(f"{self.work_dir}/parsed").drop("batch")
 
     def latest_pages(self) -> DataFrame:
-        return self.pages.read()
+        """Latest page of every URL; empty before the first file has arrived."""
+        pages = self.pages.read()
+        return self._parsed().select(*PAGE_COLUMNS) if pages is None else pages
 
     def listing_urls(self) -> DataFrame:
         pages = self.latest_pages()
@@ -162,7 +166,10 @@ class CrawlStream:
     def listing_state(self) -> DataFrame:
         """Attribute state of every listing seen so far."""
         urls = self.listing_urls()
-        return self.state.read().join(urls, "item_url", "left_semi").select(attributes.STATE_COLUMNS)
+        state = self.state.read()
+        if state is None:
+            state = self.spark.createDataFrame([], OBSERVATIONS)
+        return state.join(urls, "item_url", "left_semi").select(attributes.STATE_COLUMNS)
 
     def detail_validation(self) -> DataFrame:
         """Validation of every detail snapshot seen so far (replays once)."""

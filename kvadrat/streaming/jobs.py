@@ -16,7 +16,7 @@ from ..operators import locations, snapshots, spatial
 from ..plans.network import Network
 from ..session import new_run_path
 from ..sources.tables import read_saved_searches, table_path
-from ..storage import VersionedTable
+from ..storage import exists
 from .crawl_stream import CrawlStream, read_snapshot_stream, stream_source_path
 
 
@@ -54,40 +54,42 @@ def detail_validation_stream(spark: SparkSession, tables_dir: str, out_dir: str
 
 def run_crawl_health(spark: SparkSession, source_path: str, work_dir: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Hourly snapshot counts by usability reason, as a stateful stream.
+    """Hourly snapshot counts by usability reason, kept up to date by a stream.
 
-    Replayed deliveries are dropped by snapshot_id (streaming deduplication
-    state), then counted per UTC hour of fetch time in complete mode, so
-    rows arriving days late still land in their own hour.
+    Each micro-batch appends its snapshots' ids, UTC hours of fetch time and
+    reasons to a log under its batch id.  The log is counted when it is read:
+    replayed deliveries count once, rows arriving days late land in their own
+    hour, and the stream itself keeps no state.
     """
     stream = read_snapshot_stream(spark, source_path, max_files_per_trigger)
     flagged = stream.select(
         "snapshot_id", "fetched_at", "status",
         F.col("html").isNull().alias("html_null"),
         F.coalesce(F.col("html").rlike(snapshots.BLANK), F.lit(False)).alias("html_blank"),
-    ).dropDuplicates(["snapshot_id"])
+    )
     reason = (
         F.when(F.col("html_null"), "no_page").when(F.col("html_blank"), "empty_page")
         .when(F.col("status") >= 400, "http_error")
     )
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("fetched_at") / 3600) * 3600)
-    counts = flagged.withColumn("reason", reason).groupBy(hour.alias("hour")).agg(
-        F.count(F.lit(1)).alias("snapshots"),
-        F.count_if(F.col("reason").isNull()).alias("usable"),
-        F.count_if(F.col("reason") == "no_page").alias("no_page"),
-        F.count_if(F.col("reason") == "empty_page").alias("empty_page"),
-        F.count_if(F.col("reason") == "http_error").alias("http_error"),
-    )
-    table = VersionedTable(spark, f"{work_dir}/hourly")
+    log = f"{work_dir}/checked"
     query = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(lambda df, batch_id: table.write_version(df, batch_id + 1))
+        flagged.select("snapshot_id", hour.alias("hour"), reason.alias("reason")).writeStream
+        .foreachBatch(lambda df, batch_id: df.write.mode("overwrite").parquet(f"{log}/batch={batch_id}"))
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return table.read()
+    empty = spark.createDataFrame([], "snapshot_id long, hour timestamp, reason string")
+    checked = spark.read.schema(empty.schema).parquet(log) if exists(spark, log) else empty
+    return checked.dropDuplicates(["snapshot_id"]).groupBy("hour").agg(
+        F.count(F.lit(1)).alias("snapshots"),
+        F.count_if(F.col("reason").isNull()).alias("usable"),
+        F.count_if(F.col("reason") == "no_page").alias("no_page"),
+        F.count_if(F.col("reason") == "empty_page").alias("empty_page"),
+        F.count_if(F.col("reason") == "http_error").alias("http_error"),
+    )
 
 
 def crawl_health_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
