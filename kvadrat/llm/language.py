@@ -6,8 +6,8 @@ over the words, with a penalty for each switch, labels spans of one language.
 A text's language is the one whose spans hold most of its letters.
 
 The n-gram counts come from a bounded sample of labelled documents
-(``max_docs`` rows of at most ``MAX_TRAIN_BYTES`` bytes each); every whole
-text is labelled.
+(``max_docs`` rows of each language, of at most ``MAX_TRAIN_BYTES`` bytes each),
+so a rare language is learned like any other; every whole text is labelled.
 
 Defined results: ``und`` with score 0 for a text that is null or has no
 letter, and for every text when nothing was learned; ties go to the language
@@ -31,7 +31,7 @@ BUCKETS = 1 << 18
 GRAMS = (1, 2, 3, 4, 5)
 SMOOTHING = 0.1
 SWITCH_PENALTY = 12.0
-MAX_TRAIN_DOCS = 4000
+MAX_TRAIN_DOCS = 1000
 MAX_TRAIN_BYTES = 60_000
 UNKNOWN = "und"
 
@@ -95,11 +95,11 @@ def train(texts: list[bytes], langs: list[str]) -> LanguageModel:
 
 
 def fit(docs: DataFrame, max_docs: int = MAX_TRAIN_DOCS) -> LanguageModel:
-    """Train on about ``max_docs`` labelled documents (doc_id, text, lang), picked by id hash."""
+    """Train on about ``max_docs`` documents (doc_id, text, lang) of each language, picked by id hash."""
     labelled = docs.where(F.col("lang").isNotNull())
-    share = min(1.0, max_docs / max(1, labelled.count()))
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000) + 1
-    rows = labelled.where(place & F.col("text").isNotNull() & (F.octet_length("text") <= MAX_TRAIN_BYTES)).select(
+    shares = labelled.groupBy("lang").agg((F.lit(float(max_docs)) / F.count("*")).alias("share"))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < F.col("share") * (1 << 40)
+    rows = labelled.join(F.broadcast(shares), "lang").where((F.col("share") >= 1) | place).where(F.col("text").isNotNull() & (F.octet_length("text") <= MAX_TRAIN_BYTES)).select(
         F.col("text").cast("binary").alias("text"), "lang").toArrow()
     return train(rows["text"].to_pylist(), rows["lang"].to_pylist())
 

@@ -137,17 +137,24 @@ def fit(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAIN_DOCS) -> T
     """Train on a bounded sample of ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic).
 
     The sample keeps the documents whose id hash lies under a cut that leaves
-    about ``max_docs`` labelled rows, so equal inputs give equal models.
+    about half of ``max_docs`` rows of each class, so equal inputs give equal
+    models and a rare class is learned too.  The model's bias is then set from
+    the sample's share of toxic rows to that of all labels.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    share = min(1.0, max_docs / max(1, known.count()))
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)
+    counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    cuts = [int(min(1.0, max_docs / 2 / counts.get(x, 1)) * (1 << 40)) for x in (0, 1)]
+    at = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
     rows = (
-        id_and_text(docs).where(place & (F.octet_length("text") <= MAX_TRAIN_BYTES))
-        .join(known.where(place), "doc_id").select("doc_id", "text", "toxic").toArrow()
+        id_and_text(docs).where((at < max(cuts)) & (F.octet_length("text") <= MAX_TRAIN_BYTES))
+        .join(known.where(at < F.when(F.col("toxic") == 1, cuts[1]).otherwise(cuts[0])), "doc_id").select("doc_id", "text", "toxic").toArrow()
         .sort_by([("doc_id", "ascending"), ("toxic", "ascending"), ("text", "ascending")])
     )
-    return train(rows["text"].to_pylist(), rows["toxic"].to_numpy())
+    toxic = rows["toxic"].to_numpy()
+    model = train(rows["text"].to_pylist(), toxic)
+    if 0 < toxic.sum() < len(toxic):
+        model.bias += float(np.log(counts[1] / counts[0]) - np.log(toxic.sum() / (len(toxic) - toxic.sum())))
+    return model
 
 
 def _scorer(model: ToxicityModel):
