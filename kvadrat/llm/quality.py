@@ -32,6 +32,8 @@ WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
 SPACE = b" \t\n\r\x0b\f"
 SAMPLE_DOCS = 2000
+#: Words among which the distinct ones are counted; longer texts always have a small share of them.
+STRETCH = 2000
 
 
 @dataclass
@@ -88,6 +90,13 @@ def base_failed(m: Measures) -> bool:
     return len(m.words) < MIN_WORDS or 100 * m.n_repeat_words > MAX_REPEAT_PERCENT * len(m.words)
 
 
+def _few_distinct(m: Measures) -> bool:
+    """Under a twentieth of the words are distinct, counted in stretches of ``STRETCH`` words; the last ends with the text."""
+    n = len(m.words)
+    starts = [*range(0, n - STRETCH, STRETCH), max(0, n - STRETCH)]
+    return 20 * sum(len(set(m.words[i:i + STRETCH])) for i in starts) < len(starts) * min(n, STRETCH)
+
+
 def _letters(m: Measures) -> bool:
     """Under half of the word characters are letters."""
     text = m.text.decode("utf-8", "replace")
@@ -102,7 +111,7 @@ RULES: dict[str, Callable[[Measures], bool]] = {
     "symbols": lambda m: 2 * m.n_symbols > len(m.words),
     "duplicate_lines": lambda m: 10 * m.n_dup_lines > 3 * (1 + m.text.count(b"\n")),
     "few_letters": _letters,
-    "one_word": lambda m: 20 * len(set(m.words)) < len(m.words) and len(m.words) < 2000,
+    "one_word": _few_distinct,
 }
 
 
