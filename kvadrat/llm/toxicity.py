@@ -145,9 +145,10 @@ def fit(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAIN_DOCS) -> T
     counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     cuts = [int(min(1.0, max_docs / 2 / counts.get(x, 1)) * (1 << 40)) for x in (0, 1)]
     at = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
+    sample = known.where(at < F.when(F.col("toxic") == 1, cuts[1]).otherwise(cuts[0]))
     rows = (
-        id_and_text(docs).where((at < max(cuts)) & (F.octet_length("text") <= MAX_TRAIN_BYTES))
-        .join(known.where(at < F.when(F.col("toxic") == 1, cuts[1]).otherwise(cuts[0])), "doc_id").select("doc_id", "text", "toxic").toArrow()
+        id_and_text(docs).where(F.octet_length("text") <= MAX_TRAIN_BYTES)
+        .join(F.broadcast(sample), "doc_id").select("doc_id", "text", "toxic").toArrow()
         .sort_by([("doc_id", "ascending"), ("toxic", "ascending"), ("text", "ascending")])
     )
     toxic = rows["toxic"].to_numpy()
