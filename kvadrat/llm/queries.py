@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import contamination, language, mixing, passages, quality, simhash, subword_lm, token_counts, token_files, toxicity
+from . import (
+    clusters, contamination, language, mixing, passages, quality, simhash, subword_lm, token_counts, token_files, toxicity)
 from .texts import id_remainder, read_table
 
 TOXIC_FROM = 0.3
@@ -85,3 +86,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a weighted mix of all sources takes of every document."""
     return mixing.Mix(read_table(spark, tables_dir, "documents")).taken()
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every embedding around 16 centroids that moved three times."""
+    return clusters.cluster_vectors(read_table(spark, tables_dir, "embeddings"), k=16, rounds=3)
