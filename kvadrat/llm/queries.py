@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import (
-    clusters, contamination, language, mixing, passages, quality, simhash, subword_lm, token_counts, token_files, toxicity)
+    clusters, contamination, language, minhash, mixing, passages, quality, simhash, subword_lm, token_counts, token_files,
+    toxicity)
 from .texts import id_remainder, read_table
 
 TOXIC_FROM = 0.3
@@ -91,3 +92,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cluster of every embedding around 16 centroids that moved three times."""
     return clusters.cluster_vectors(read_table(spark, tables_dir, "embeddings"), k=16, rounds=3)
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their three-word shingles."""
+    return minhash.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
