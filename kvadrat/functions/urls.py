@@ -11,6 +11,9 @@ functions.  Anything else (dot segments, ``;`` parameters, control
 characters, empty trailing ``?`` or ``#``, odd schemes) goes to a vectorised
 Arrow UDF that calls ``urljoin`` itself; it receives nulls for the rows the
 fast path already covers.
+
+A malformed link, such as one with an unclosed bracket in its host, or a
+malformed base has no absolute URL and gives null; it never fails the job.
 """
 
 from __future__ import annotations
@@ -21,12 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Patterns end in \z: $ would also match before a line break that ends the link.
+# Hosts in plain characters; brackets and others have rules of their own.
+_HOST = r"[\x21-\x7E&&[^/?#;\\\[\]]]+"
 # A base whose scheme, host, path and query need no normalisation.
-_PLAIN_BASE = r"^https?://[^/?#;\s\\]+(/[^?#;\s\\]*)?(\?[^#\s]*)?(#[^\s]*)?\z"
+_PLAIN_BASE = rf"^https?://{_HOST}(/[^?#;\s\\]*)?(\?[^#\s]*)?(#[^\s]*)?\z"
 # Root-relative link: one leading slash, no ;, backslash or whitespace/controls.
 _ROOT_RELATIVE = r"^/[^/?#;\s\\\x00-\x1f][^?#;\s\\\x00-\x1f]*(\?[^#\s\x00-\x1f]*)?(#[^\s\x00-\x1f]*)?\z|^/(\?[^#\s\x00-\x1f]*)?(#[^\s\x00-\x1f]*)?\z"
 # Absolute http(s) link with the same restrictions.
-_ABSOLUTE = r"^https?://[^/?#;\s\\\x00-\x1f]+(/[^?#;\s\\\x00-\x1f]*)?(\?[^#\s\x00-\x1f]*)?(#[^\s\x00-\x1f]*)?\z"
+_ABSOLUTE = rf"^https?://{_HOST}(/[^?#;\s\\\x00-\x1f]*)?(\?[^#\s\x00-\x1f]*)?(#[^\s\x00-\x1f]*)?\z"
 # Query-only link.
 _QUERY_ONLY = r"^\?[^#\s\x00-\x1f]*(#[^\s\x00-\x1f]*)?\z"
 # Dot segments in the path part, and empty trailing query or fragment markers.
@@ -38,14 +43,19 @@ _EMPTY_TAIL = r"(\?\z|\?#|#\z)"
 def _urljoin_udf(base: pd.Series, href: pd.Series) -> pd.Series:
     from urllib.parse import urljoin
 
-    return pd.Series(
-        [None if (b is None or h is None) else urljoin(b, h) for b, h in zip(base, href)],
-        dtype=object,
-    )
+    def absolute(b: str | None, h: str | None) -> str | None:
+        if b is None or h is None:
+            return None
+        try:
+            return urljoin(b, h)
+        except ValueError:
+            return None
+
+    return pd.Series([absolute(b, h) for b, h in zip(base, href)], dtype=object)
 
 
 def resolve_links(base: Column, href: Column) -> Column:
-    """Absolute URL of ``href`` relative to ``base`` (null if either is null)."""
+    """Absolute URL of ``href`` relative to ``base`` (null if either is null or malformed)."""
     authority = F.regexp_extract(base, r"^([a-z][a-z0-9+.-]*://[^/?#]*)", 1)
     base_no_query = F.regexp_extract(base, r"^([^?#]*)", 1)
     clean_href = ~href.rlike(_DOT_SEGMENT) & ~href.rlike(_EMPTY_TAIL)

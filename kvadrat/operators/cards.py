@@ -63,6 +63,16 @@ def page_cards(pages: DataFrame) -> DataFrame:
     ).withColumn("reason", card_reason())
 
 
+def with_item_urls(cards: DataFrame) -> DataFrame:
+    """Add item_url, the card's link made absolute against its search's base_url.
+
+    A card whose link cannot be resolved is rejected as ``bad_link``.
+    """
+    resolved = cards.withColumn("item_url", resolve_links(F.col("base_url"), F.col("href")))
+    bad = F.col("reason").isNull() & F.col("item_url").isNull()
+    return resolved.withColumn("reason", F.when(bad, "bad_link").otherwise(F.col("reason")))
+
+
 def card_validation(parsed: DataFrame) -> DataFrame:
     """Cards of every URL's latest snapshot with their rejection reason."""
     return page_cards(latest_pages(parsed, F.col("n_cards") > 0)).select(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import clean_label, strip_space
 from ..layout import DEFAULT_LAYOUT, Layout
-from ..session import cut_lineage
+from ..storage import written
 
 
 def detail_snapshots(parsed: DataFrame, item_urls: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def detail_snapshots(parsed: DataFrame, item_urls: DataFrame) -> DataFrame:
     URLs and nothing above it needs its partitioning, so the URL set is stored
     first and replayed copies collapse by snapshot_id.
     """
-    urls = cut_lineage(item_urls.select(F.col("item_url").alias("url")).distinct())
+    urls = written(item_urls.select(F.col("item_url").alias("url")).distinct(), "listing-urls")
     return parsed.join(urls, "url", "left_semi").dropDuplicates(["snapshot_id"])
 
 

@@ -26,33 +26,20 @@ EDGE_ID = ["way_id", "pos", "u"]
 
 
 def _successors(edges: DataFrame, junctions: DataFrame) -> DataFrame:
-    """For edges arriving at an interior node, the edges that continue from it.
+    """For edges arriving at an interior node, the edge that continues from it.
 
-    At an interior node n with neighbours {a, b}, an edge arriving from a
-    continues on an edge leaving towards b.  Parallel edges are paired by
-    rank (ordered by edge id); where one side has more of them, the surplus
-    shares the last edge of the other side, so no path is lost.  A street
-    drawn twice thus gives two paths, not one per combination of its pieces.
+    An interior node has two neighbours, so an edge from one of them goes on to
+    the other.  Parallel edges are numbered by way and position, and an edge
+    continues on the one with its own number: a one-way street drawn twice
+    gives two paths, not one per combination of its pieces.
     """
     interior = junctions.where(~F.col("endpoint")).select(F.col("node_id").alias("n"))
-    eid = F.struct(*EDGE_ID)
-
-    def ranked(end: str, other: str, side: str) -> DataFrame:
-        group = Window.partitionBy("n", side)
-        return edges.join(interior, F.col(end) == F.col("n")).select(
-            "n", F.col(other).alias(side), eid.alias(f"{side}_id")
-        ).withColumn(f"{side}_rank", F.row_number().over(group.orderBy(f"{side}_id"))).withColumn(
-            f"{side}_last", F.count("*").over(group))
-
-    came, goes = F.col("came_rank"), F.col("goes_rank")
-    paired = (
-        (came == goes)
-        | ((came == F.col("came_last")) & (goes > came))
-        | ((goes == F.col("goes_last")) & (came > goes))
-    )
-    return ranked("v", "u", "came").join(ranked("u", "v", "goes"), "n").where(
-        (F.col("came") != F.col("goes")) & paired
-    ).select(F.col("came_id").alias("eid"), F.col("goes_id").alias("next"))
+    number = F.row_number().over(Window.partitionBy("u", "v").orderBy("way_id", "pos"))
+    numbered = edges.select("u", "v", F.struct(*EDGE_ID).alias("eid"), number.alias("number"))
+    came = numbered.join(interior, F.col("v") == F.col("n")).select("n", "number", F.col("u").alias("came"), "eid")
+    goes = numbered.join(interior, F.col("u") == F.col("n")).select(
+        "n", "number", F.col("v").alias("goes"), F.col("eid").alias("next"))
+    return came.join(goes, ["n", "number"]).where("came != goes").select("eid", "next")
 
 
 def chain_paths(edges: DataFrame, junctions: DataFrame, max_rounds: int = 64) -> DataFrame:

@@ -7,9 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.urls import resolve_links
 from ..session import cut_lineage
-from .cards import page_cards
+from .cards import page_cards, with_item_urls
 
 CARD_FIELDS = ["title", "price", "address", "date"]
 LISTING_COLUMNS = ["item_url", "base_url", "page_no", "card_pos"] + CARD_FIELDS
@@ -279,10 +278,8 @@ def listing_price_history(chain: DataFrame, parsed: DataFrame) -> DataFrame:
     # Stored URLs and copies collapsed by id let Spark split a page that was fetched very often.
     urls = cut_lineage(pages.select("url").distinct())
     snaps = parsed.join(urls, "url", "left_semi").dropDuplicates(["snapshot_id"])
-    valid = page_cards(snaps).where(F.col("reason").isNull())
-    sightings = valid.join(pages, "url").select(
-        resolve_links(F.col("base_url"), F.col("href")).alias("item_url"), "price", "fetched_at", "snapshot_id"
-    )
+    shown = with_item_urls(page_cards(snaps).join(pages, "url"))
+    sightings = shown.where(F.col("reason").isNull()).select("item_url", "price", "fetched_at", "snapshot_id")
     return sightings.groupBy("item_url", "price").agg(
         F.min("fetched_at").alias("first_seen_at"),
         F.max("fetched_at").alias("last_seen_at"),

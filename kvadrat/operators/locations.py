@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import FULL_NUMBER, is_number, normalize_address, parse_number, strip_space
+from ..storage import written
 
 
 def _in_range(lat: F.Column, lon: F.Column) -> F.Column:
@@ -55,10 +56,11 @@ def best_candidates(gazetteer: DataFrame) -> DataFrame:
 def geocode(texts: DataFrame, gazetteer: DataFrame, text_col: str = "address") -> DataFrame:
     """Add g_lat, g_lon and found to rows with a text column, by exact
     normalised match.  Distinct texts are resolved once and joined back, so
-    a text repeated under many ids costs one lookup."""
+    a text repeated under many ids costs one lookup.  The resolved texts are
+    stored, which lets Spark split the join at a text that very many ids share."""
     norm = texts.withColumn("norm", normalize_address(F.col(text_col)))
     distinct = norm.select("norm").distinct()
-    resolved = distinct.join(best_candidates(gazetteer), "norm", "left")
+    resolved = written(distinct.join(best_candidates(gazetteer), "norm", "left"), "resolved-addresses")
     return norm.join(resolved, "norm", "left").withColumn("found", F.col("g_lat").isNotNull()).drop("norm")
 
 

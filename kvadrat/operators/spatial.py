@@ -11,6 +11,8 @@ dlat = degrees(1000 m / R) and dlon = dlat / cos(lat).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,6 +23,8 @@ from ..functions.geo import BOX_DIST_M, box_dlat, box_dlon, haversine_m
 from ..session import cut_lineage, ship_package
 
 CELL_DEG = 0.01
+#: Edges whose boxes are solved together in a task.
+EDGES_AT_ONCE = 200_000
 
 
 def _cell(value: F.Column) -> F.Column:
@@ -153,36 +157,34 @@ def _largest_components(edges: pd.DataFrame, key: list[str]) -> pd.DataFrame:
     return out
 
 
-def largest_component_edges(box_edges: DataFrame, key: list[str], buckets: int | None = None,
-                            boxes_per_bucket: int = 500) -> DataFrame:
-    """Edges of the largest weakly connected component in each box.
+def largest_component_edges(box_edges: DataFrame, key: list[str], edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:
+    """Edges (key..., u, v, edge_key) of the largest weakly connected component in each box.
 
     Largest = most nodes; ties go to the component holding the smallest node
-    id, which also labels it.  Boxes are hashed into buckets (a multiple of
-    the shuffle partitions) and each bucket's boxes are solved together with
-    vectorised label propagation; a box is bounded by its area, and the
-    bucket count grows with the number of boxes, so a bucket holds a bounded
-    number of boxes.  All edge columns travel with the bucket, so nothing is
-    joined back.
+    id, which also labels it (component, n_nodes).  Only ids are read.  Boxes
+    stream through a task in order, and whole boxes are solved together once
+    ``edges_at_once`` edges are waiting, so a task holds that many edges and
+    one box, which is bounded by its area.
     """
-    spark = box_edges.sparkSession
-    ship_package(spark)
-    if buckets is None:
-        # Enough buckets that each holds about ``boxes_per_bucket`` boxes.
-        n_boxes = box_edges.select(*key).distinct().count()
-        buckets = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n_boxes // boxes_per_bucket))
-    n = buckets
+    ids = box_edges.select(*key, "u", "v", "edge_key")
     out_schema = T.StructType(
-        list(box_edges.schema.fields)
-        + [T.StructField("component", T.LongType()), T.StructField("n_nodes", T.LongType())]
-    )
-    bucketed = box_edges.withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(n)))
-    cols = box_edges.columns
+        list(ids.schema.fields) + [T.StructField("component", T.LongType()), T.StructField("n_nodes", T.LongType())])
 
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _largest_components(pdf[cols], key)
+    def solve(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting, held = [], 0
+        for frame in frames:
+            waiting.append(frame)
+            held += len(frame)
+            if held >= edges_at_once:
+                edges = pd.concat(waiting, ignore_index=True)
+                last = (edges[key] == edges[key].iloc[-1]).all(axis=1)
+                yield _largest_components(edges[~last], key)
+                waiting, held = [edges[last]], int(last.sum())
+        if held:
+            yield _largest_components(pd.concat(waiting, ignore_index=True), key)
 
-    return bucketed.groupBy("_bucket").applyInPandas(solve, out_schema)
+    ship_package(box_edges.sparkSession)
+    return ids.repartition(*key).sortWithinPartitions(*key).mapInPandas(solve, out_schema)
 
 
 def report_rows(edges: DataFrame) -> DataFrame:
@@ -200,35 +202,31 @@ def dedupe_points(points: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Distinct points and the key -> point mapping, so repeated points
     (the same text under many ids) are answered once and joined back.
 
-    The mapping is stored once (it feeds both the box join and the final
-    join back), which also fixes the point set for the bucket sizing.
+    The mapping is stored once: it feeds both the box join and the final
+    join back.
     """
     mapping = cut_lineage(points.select(key, "lat", "lon"))
     return mapping.select("lat", "lon").distinct(), mapping
 
 
-def _buckets_for(distinct_points: DataFrame, boxes_per_bucket: int = 500) -> int:
-    spark = distinct_points.sparkSession
-    n_boxes = distinct_points.count()
-    return max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n_boxes // boxes_per_bucket))
+def _largest_pieces(points: DataFrame, located_edges: DataFrame) -> DataFrame:
+    ends = located_edges.select("u", "v", "edge_key", "u_lat", "u_lon", "v_lat", "v_lon")
+    return largest_component_edges(edges_in_boxes(points, ends, ["lat", "lon"]), ["lat", "lon"])
 
 
 def box_report(points: DataFrame, located_edges: DataFrame, key: str) -> DataFrame:
     """Street report rows per key for the largest component in each box."""
     distinct, mapping = dedupe_points(points, key)
-    box_edges = edges_in_boxes(distinct, located_edges.select(
-        "u", "v", "edge_key", "name", "length", "highway", "u_lat", "u_lon", "v_lat", "v_lon"), ["lat", "lon"])
-    kept = largest_component_edges(box_edges, ["lat", "lon"], _buckets_for(distinct))
-    rows = report_rows(kept.select("lat", "lon", "u", "v", "edge_key", "name", "length", "highway"))
+    kept = _largest_pieces(distinct, located_edges)
+    streets = report_rows(located_edges.select("u", "v", "edge_key", "name", "length", "highway"))
+    rows = kept.select("lat", "lon", "u", "v", "edge_key").join(streets, ["u", "v", "edge_key"])
     return mapping.join(rows, ["lat", "lon"]).select(key, "u", "v", "edge_key", "name", "length", "highway")
 
 
 def component_summary(points: DataFrame, located_edges: DataFrame, key: str) -> DataFrame:
     """Per key: node and edge counts and smallest node of the kept component."""
     distinct, mapping = dedupe_points(points, key)
-    box_edges = edges_in_boxes(distinct, located_edges.select(
-        "u", "v", "edge_key", "u_lat", "u_lon", "v_lat", "v_lon"), ["lat", "lon"])
-    kept = largest_component_edges(box_edges, ["lat", "lon"], _buckets_for(distinct))
+    kept = _largest_pieces(distinct, located_edges)
     per_point = kept.groupBy("lat", "lon").agg(
         F.max("n_nodes").alias("n_nodes"), F.count(F.lit(1)).alias("n_edges"), F.max("component").alias("root_node")
     )

@@ -15,7 +15,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.urls import resolve_links
 from ..layout import DEFAULT_LAYOUT, Layout
 from ..operators import attributes, cards, details, listings, pagination, snapshots
 from ..sources.tables import read_saved_searches, read_snapshots, seeds, table_path
@@ -79,9 +78,8 @@ class Crawl:
         latest = cards.latest_pages(self.parsed, F.col("n_cards") > 0)
         page_cards = cards.page_cards(latest).withColumnRenamed("fetched_at", "page_fetched_at")
         on_chain = self.chain.select("base_url", "page_no", "url").join(page_cards, "url")
-        return on_chain.select(
-            "base_url", "page_no", "card_pos", "title", "price", "address", "href", "date", "reason",
-            resolve_links(F.col("base_url"), F.col("href")).alias("item_url"),
+        return cards.with_item_urls(on_chain).select(
+            "base_url", "page_no", "card_pos", "title", "price", "address", "href", "date", "reason", "item_url",
             F.col("page_fetched_at"), F.col("snapshot_id").alias("page_snapshot_id"),
         )
 

@@ -15,7 +15,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .session import work_path
+from .session import new_run_path, work_path
 
 
 def _fs(spark: SparkSession, path: str):
@@ -76,6 +76,17 @@ def stored(spark: SparkSession, name: str, key: str, build) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder of the work area and read it back.
+
+    Unlike a checkpoint, the table keeps no partitioning, so Spark deals it out
+    anew for a join and can split a key that holds very many rows.
+    """
+    path = new_run_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _finished_build(spark: SparkSession, folder: str) -> str | None:
     fs, jpath = _fs(spark, folder)
     if not fs.exists(jpath):

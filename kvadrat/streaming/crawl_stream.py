@@ -159,9 +159,8 @@ class CrawlStream:
             resolve_links(F.col("url"), F.col("next_href")).alias("next_url"),
         )
         chain = pagination.follow_pagination(self.searches, links, self.max_pages)
-        page_cards = cards.page_cards(pages).where(F.col("reason").isNull())
-        on_chain = chain.select("base_url", "url").join(page_cards, "url")
-        return on_chain.select(resolve_links(F.col("base_url"), F.col("href")).alias("item_url")).distinct()
+        on_chain = chain.select("base_url", "url").join(cards.page_cards(pages), "url")
+        return cards.with_item_urls(on_chain).where(F.col("reason").isNull()).select("item_url").distinct()
 
     def listing_state(self) -> DataFrame:
         """Attribute state of every listing seen so far."""
@@ -173,9 +172,7 @@ class CrawlStream:
 
     def detail_validation(self) -> DataFrame:
         """Validation of every detail snapshot seen so far (replays once)."""
-        parsed = self._parsed().dropDuplicates(["snapshot_id"])
-        urls = self.listing_urls().select(F.col("item_url").alias("url"))
-        return details.detail_page_validation(parsed.join(urls, "url", "left_semi"))
+        return details.detail_page_validation(details.detail_snapshots(self._parsed(), self.listing_urls()))
 
     def valid_cards(self) -> DataFrame:
         """Valid cards of the latest snapshot of every URL seen so far."""

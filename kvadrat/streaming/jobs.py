@@ -125,6 +125,8 @@ def run_road_report_stream(spark: SparkSession, tables_dir: str, work_dir: str,
         .start()
     )
     query.awaitTermination()
+    if not exists(spark, out):  # no query has arrived yet
+        return spatial.box_report(spark.createDataFrame([], "query_id long, lat double, lon double"), located, "query_id")
     return spark.read.parquet(out).drop("batch")
 
 

@@ -26,15 +26,29 @@ def test_fixture_links(spark):
     assert got == [urljoin(base, h) for h in hrefs]
 
 
-_chars = st.sampled_from(list("ab/.?#=&;% :-_") + ["\t", "\n", "\xa0", "ё"])
+_chars = st.sampled_from(list("ab/.?#=&;% :-_[]") + ["\t", "\n", "\xa0", "ё", "℀"])
+
+
+def joined(base, href):
+    try:
+        return urljoin(base, href)
+    except ValueError:
+        return None
+
+
+def test_malformed_links_have_no_url(spark):
+    base = "https://m.example/list"
+    hrefs = ["//[bad/x", "https://[bad/x", "http://a]b/", "https://℀.example/", "/[fine"]
+    assert resolved(spark, [(base, h) for h in hrefs]) == [None] * 4 + ["https://m.example/[fine"]
+    assert resolved(spark, [("https://[bad", "/a"), ("https://[bad", "?p=2")]) == [None, None]
 
 
 @settings(max_examples=60, deadline=None)
-@given(st.lists(st.text(_chars, max_size=14), min_size=1, max_size=20))
+@given(st.lists(st.text(_chars, max_size=14) | st.text(_chars, max_size=8).map("https://".__add__), min_size=1, max_size=20))
 def test_links_match_urljoin(spark, hrefs):
     bases = ["https://h.example/a/b?q=1", "http://h.example", "https://h.example/a/b/"]
     pairs = [(b, h) for b in bases for h in hrefs]
-    assert resolved(spark, pairs) == [urljoin(b, h) for b, h in pairs]
+    assert resolved(spark, pairs) == [joined(b, h) for b, h in pairs]
 
 
 def parse(spark, texts):

@@ -12,6 +12,7 @@ import pytest
 
 from kvadrat import schemas
 from kvadrat.operators import cards, details, snapshots
+from kvadrat.plans import listing_jobs
 
 TS = dt.datetime(2026, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
 
@@ -139,3 +140,22 @@ def test_delimited_premises_params(spark):
     parsed = parsed_of(spark, [("https://s.example/item/2", html)])
     got = {r["key"]: r["value"] for r in details.delimited_premises_params(parsed).collect()}
     assert got == {"Area": "50", "Hours": "9:00"}
+
+
+def test_malformed_links_reject_the_card_and_end_the_chain(spark, tmp_path):
+    base = "https://s.example/list"
+    more = '<a class="pager-item-a1 pager-arrow-b2 pager-link-c3" aria-label="Следующая страница" href="{}">x</a>'
+    pages = [(base, page(card(link='<a itemprop="url" href="//[bad/x">'), card(), extra=more.format("?p=2"))),
+             (base + "?p=2", page(card(), extra=more.format("//[bad/x")))]
+    rows = [(i, url, html, 200, TS) for i, (url, html) in enumerate(pages)]
+    spark.createDataFrame(rows, schemas.PAGE_SNAPSHOTS).write.parquet(f"{tmp_path}/page_snapshots.parquet")
+    spark.createDataFrame([(base, "Town", "office")], schemas.SAVED_SEARCHES).write.parquet(f"{tmp_path}/saved_searches.parquet")
+    got = listing_jobs.listing_cards(spark, str(tmp_path), out_dir=f"{tmp_path}/out").collect()
+    assert sorted((r["page_no"], r["card_pos"]) for r in got) == [(1, 2), (2, 1)]
+    rejected = spark.read.parquet(f"{tmp_path}/out/quarantine").collect()
+    assert [(r["page_no"], r["card_pos"], r["reason"]) for r in rejected] == [(1, 1, "bad_link")]
+    chain = listing_jobs.pagination_chains(spark, str(tmp_path)).collect()
+    assert sorted((r["page_no"], r["stop_reason"]) for r in chain) == [(1, None), (2, "last_page")]
+    links = {(r["page_no"], r["card_pos"]): r["item_url"] for r in listing_jobs.resolved_card_links(spark, str(tmp_path)).collect()}
+    assert len(links) == 3 and links[1, 1] is None
+    assert listing_jobs.listing_price_history(spark, str(tmp_path)).where("item_url IS NULL").count() == 0

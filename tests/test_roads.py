@@ -154,6 +154,22 @@ def test_largest_piece_and_point_entry(spark, small_dir):
     assert road_jobs.roads_for_address(spark, small_dir, "a, b").count() == 0
 
 
+def test_largest_pieces_do_not_depend_on_the_edges_solved_at_once(spark):
+    rng = random.Random(5)
+    edges = [(float(b % 7), float(b // 7), rng.randrange(40), rng.randrange(40), i, ["x"])
+             for b in range(40) for i in range(rng.randrange(1, 60))]
+    df = spark.createDataFrame(edges, "lat double, lon double, u long, v long, edge_key int, name array<string>").repartition(3)
+    whole = {tuple(r) for r in spatial.largest_component_edges(df, ["lat", "lon"]).collect()}
+    parts = spatial.largest_component_edges(df, ["lat", "lon"], edges_at_once=1)
+    assert {tuple(r) for r in parts.collect()} == whole and "name" not in parts.columns
+    for box in {e[:2] for e in edges}:
+        inside = [e for e in edges if e[:2] == box]
+        piece = _union_find([(e[2], e[3]) for e in inside])
+        sizes = {c: sum(x == c for x in piece.values()) for c in piece.values()}
+        best = min(sizes, key=lambda c: (-sizes[c], c))
+        assert {t for t in whole if t[:2] == box} == {(*e[:5], best, sizes[best]) for e in inside if piece[e[2]] == best}
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_report_rows_are_largest_piece_of_box_edges(spark, scale):
     from helpers import data_dir
@@ -168,13 +184,13 @@ def test_report_rows_are_largest_piece_of_box_edges(spark, scale):
     assert joined.where(F.col("count").isNull() | (F.col("count") != F.col("n_edges"))).count() == 0
 
 
-def test_parallel_streets_after_an_interior_node_each_give_a_path(spark):
+def test_a_path_goes_on_along_the_parallel_street_of_its_own_number(spark):
     nodes = [(i, 0.0, 0.001 * i) for i in range(1, 4)]
     ways = [(1, [1, 2], {"highway": "residential"}),
             (2, [2, 3], {"highway": "residential", "oneway": "yes"}),
             (3, [2, 3], {"highway": "residential", "oneway": "yes"})]
     rows = _simplify(spark, nodes, ways).collect()
-    assert sorted((r["u"], r["v"], r["edge_key"], r["way_ids"]) for r in rows) == [(1, 3, 0, [1, 2]), (1, 3, 1, [1, 3])]
+    assert sorted((r["u"], r["v"], r["edge_key"], r["way_ids"]) for r in rows) == [(1, 3, 0, [1, 2])]
 
 
 def test_street_drawn_twice_gives_two_paths(spark):
@@ -204,6 +220,11 @@ def _walk_simplify(edges):
         d = len(ins[n]) + len(outs[n])
         return n not in loops and ins[n] and outs[n] and len(nbrs[n]) == 2 and d in (2, 4)
 
+    number, parallel = {}, defaultdict(int)
+    for e in sorted(edges, key=lambda e: (e["way_id"], e["pos"])):
+        number[id(e)] = parallel[e["u"], e["v"]]
+        parallel[e["u"], e["v"]] += 1
+
     merged = []
     for e in edges:
         if interior(e["u"]):
@@ -211,9 +232,12 @@ def _walk_simplify(edges):
         path = [e]
         while interior(path[-1]["v"]):
             n, came = path[-1]["v"], path[-1]["u"]
-            nxt = [o for o in outs[n] if o["v"] != came]
-            assert len(nxt) == 1, "ambiguous continuation"
+            nxt = [o for o in outs[n] if o["v"] != came and number[id(o)] == number[id(e)]]
+            if not nxt:
+                break
             path.append(nxt[0])
+        if interior(path[-1]["v"]):
+            continue
         merged.append((e["u"], path[-1]["v"], round(sum(p["length"] for p in path), 6),
                        tuple(sorted({p["name"] for p in path if p["name"] is not None})),
                        tuple(sorted({p["way_id"] for p in path}))))

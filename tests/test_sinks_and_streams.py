@@ -148,3 +148,10 @@ def test_listings_csv_export_reads_back_the_wide_table(spark, small_dir):
     wide = listing_jobs.listings_wide_all_keys(spark, small_dir)
     assert back.columns == wide.columns and back.count() == wide.count() > 0
     assert back.exceptAll(wide).count() == 0 and wide.exceptAll(back).count() == 0
+
+
+def test_street_report_before_any_query_has_arrived(spark, small_dir, tmp_path):
+    os.makedirs(f"{tmp_path}/queries")
+    early = stream_jobs.run_road_report_stream(spark, small_dir, f"{tmp_path}/work", source_path=f"{tmp_path}/queries")
+    assert early.count() == 0
+    assert early.columns == stream_jobs.road_report_stream(spark, small_dir).columns
