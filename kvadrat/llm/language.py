@@ -25,14 +25,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .grams import WordTable, gram_rows
-from .texts import id_and_text, map_texts, texts_of
+from .texts import id_and_text, map_texts, texts_of, within_bytes
 
 BUCKETS = 1 << 18
 GRAMS = (1, 2, 3, 4, 5)
 SMOOTHING = 0.1
 SWITCH_PENALTY = 12.0
 MAX_TRAIN_DOCS = 1000
-MAX_TRAIN_BYTES = 60_000
+#: Bytes of text to learn a language from; the document that fills them is taken whole.
+TRAIN_BYTES = 4_000_000
 UNKNOWN = "und"
 
 #: First and last code point of the letters of each script.
@@ -43,7 +44,6 @@ SCRIPTS = {
     "georgian": ((0x10A0, 0x10FF),), "kana": ((0x3040, 0x30FF),), "hangul": ((0x1100, 0x11FF), (0xAC00, 0xD7AF)),
     "han": ((0x3400, 0x4DBF), (0x4E00, 0x9FFF)),
 }
-_LETTER = re.compile(r"[^\W\d_]")
 _NO_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha())
 
 
@@ -52,17 +52,19 @@ def script_of(letter: str) -> str:
     return next((name for name, spans in SCRIPTS.items() if any(a <= code <= b for a, b in spans)), "other")
 
 
+def first_letter(word: bytes) -> str:
+    return next(filter(str.isalpha, word.decode("utf-8", "replace")), "")
+
+
 def clean(word: bytes) -> bytes:
     """A word without its ASCII marks and digits; empty if no letter is left."""
     kept = word.translate(None, _NO_LETTERS)
-    return kept if kept.isascii() or _LETTER.search(kept.decode("utf-8", "replace")) else b""
+    return kept if kept.isascii() or first_letter(kept) else b""
 
 
 def script_of_word(word: bytes) -> str:
     """The script of a cleaned word's first letter."""
-    if word[0] < 0xC9:
-        return "latin"
-    return script_of(_LETTER.search(word.decode("utf-8", "replace"))[0])
+    return "latin" if word.isascii() else script_of(first_letter(word))
 
 
 @dataclass
@@ -96,11 +98,11 @@ def train(texts: list[bytes], langs: list[str]) -> LanguageModel:
 
 def fit(docs: DataFrame, max_docs: int = MAX_TRAIN_DOCS) -> LanguageModel:
     """Train on about ``max_docs`` documents (doc_id, text, lang) of each language, picked by id hash."""
-    labelled = docs.where(F.col("lang").isNotNull())
+    labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", F.col("text").cast("binary").alias("text"), "lang")
     shares = labelled.groupBy("lang").agg((F.lit(float(max_docs)) / F.count("*")).alias("share"))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < F.col("share") * (1 << 40)
-    rows = labelled.join(F.broadcast(shares), "lang").where((F.col("share") >= 1) | place).where(F.col("text").isNotNull() & (F.octet_length("text") <= MAX_TRAIN_BYTES)).select(
-        F.col("text").cast("binary").alias("text"), "lang").toArrow()
+    picked = labelled.join(F.broadcast(shares), "lang").where((F.col("share") >= 1) | place).select("doc_id", "text", "lang")
+    rows = within_bytes(picked, "lang", TRAIN_BYTES).select("text", "lang").toArrow()
     return train(rows["text"].to_pylist(), rows["lang"].to_pylist())
 
 

@@ -7,9 +7,10 @@ totals are met exactly.  A source's slots, numbered through all shards, map to
 its blocks by a pseudorandom permutation per epoch; slots and blocks are then
 joined by index.  The last slot of a source is cut to the words still wanted.
 
-Nothing but one row per source and the shard counts passes the driver.  Word
-offsets are prefix sums over buckets of documents, so a source that holds a
-third of all rows is spread like any other.
+Nothing but one row per source passes the driver.  The draw halves the range of
+shards again and again from a fixed seed, so every task computes its own shards'
+counts.  Word offsets are prefix sums over buckets of documents and over groups
+of buckets, so a source that holds a third of all rows is spread like any other.
 
 Defined results: rows that repeat a doc_id are one document (the row with the
 greatest source and text size); texts without words (null or empty) take part
@@ -19,6 +20,7 @@ table gives an empty mix; extra columns stay with the document they came with.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,6 +36,7 @@ MAX_REPEATS = 3
 BLOCK_WORDS = 512
 SHARD_BLOCKS = 2048
 BUCKET_ROWS = 2_000
+GROUP_BUCKETS = 2_000
 
 
 def share_targets(sizes: list[int], weights: list[float], most: int = MAX_REPEATS) -> list[float]:
@@ -90,20 +93,40 @@ def permuted(index: np.ndarray, n: int, key: np.ndarray) -> np.ndarray:
     return value.astype(np.int64)
 
 
-def draw_shards(slots: list[int], shard_blocks: int, seed: int) -> list[tuple[int, int, int, int]]:
-    """(shard, source number, first slot, count): a multinomial draw per shard over the slots left."""
-    rng = np.random.default_rng(seed)
-    left = np.array(slots, dtype=np.int64)
-    used = np.zeros_like(left)
-    rows, shard = [], 0
-    while left.sum() > 0:
-        size = int(min(shard_blocks, left.sum()))
-        counts = np.minimum(rng.multinomial(size, left / left.sum()), left)
-        for i in np.argsort(counts - left, kind="stable"):
-            counts[i] += min(size - counts.sum(), left[i] - counts[i])
-        rows += [(shard, int(i), int(used[i]), int(counts[i])) for i in np.flatnonzero(counts)]
-        used, left, shard = used + counts, left - counts, shard + 1
-    return rows
+class ShardDraw:
+    """Multinomial source counts per output shard, of all the sources' ``slots`` and no more.
+
+    A range of shards is halved, and its left half draws from what the range
+    holds; each half is drawn on in the same way.  Every shard can so be
+    computed by itself, and two neighbours share most of the way.
+    """
+
+    def __init__(self, slots: list[int], shard_blocks: int, seed: int):
+        self.slots, self.shard_blocks, self.seed = np.array(slots, dtype=np.int64), shard_blocks, seed
+        self.shards = -(-int(self.slots.sum()) // shard_blocks)
+
+    def _left(self, held: np.ndarray, first: int, middle: int) -> np.ndarray:
+        """What the shards from ``first`` to before ``middle`` take of ``held``."""
+        size = (middle - first) * self.shard_blocks
+        rng = np.random.default_rng((self.seed, first, middle))
+        counts = np.minimum(rng.multinomial(size, held / held.sum()), held)
+        for i in np.argsort(counts - held, kind="stable"):
+            counts[i] += min(size - counts.sum(), held[i] - counts[i])
+        return counts
+
+    def between(self, first: int, end: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """(shard, slots of each source before it, its own slots) of the shards from ``first`` to before ``end``."""
+        ranges = [(0, self.shards, np.zeros_like(self.slots), self.slots)]
+        while ranges:
+            low, high, before, held = ranges.pop()
+            if high <= first or low >= end:
+                continue
+            if high - low == 1:
+                yield low, before, held
+                continue
+            middle = (low + high) // 2
+            left = self._left(held, low, middle)
+            ranges += [(middle, high, before + left, held - left), (low, middle, before, left)]
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
@@ -131,7 +154,7 @@ class Mix:
         self.rows = sum(r["rows"] for r in found)
         targets = share_targets([r["size"] for r in found], [weights[i % len(weights)] for i in range(len(found))])
         self.plans = [SourcePlan(i, r["size"], round(t), block_words) for i, (r, t) in enumerate(zip(found, targets))]
-        self.shards = draw_shards([p.slots for p in self.plans], shard_blocks, seed)
+        self.draw = ShardDraw([p.slots for p in self.plans], shard_blocks, seed)
         self.sources = self.spark.createDataFrame(
             [(r["source"], i, r["size"], t) for i, (r, t) in enumerate(zip(found, targets))],
             "source string, number int, source_size long, target double")
@@ -146,9 +169,13 @@ class Mix:
         bucket = F.pmod(F.xxhash64("doc_id"), F.lit(1 + self.rows // BUCKET_ROWS))
         rows = self.documents().where("size > 0").withColumn("bucket", bucket)
         until = Window.rowsBetween(Window.unboundedPreceding, -1)
-        bases = rows.groupBy("number", "bucket").agg(F.sum("size").alias("words")).select(
-            "number", "bucket",
-            F.coalesce(F.sum("words").over(until.partitionBy("number").orderBy("bucket")), F.lit(0)).alias("base"))
+        before = lambda *keys, order: F.coalesce(F.sum("words").over(until.partitionBy(*keys).orderBy(order)), F.lit(0))
+        buckets = rows.groupBy("number", "bucket").agg(F.sum("size").alias("words")).withColumn(
+            "group", F.floor(F.col("bucket") / GROUP_BUCKETS))
+        groups = buckets.groupBy("number", "group").agg(F.sum("words").alias("words")).select(
+            "number", "group", before("number", order="group").alias("start"))
+        bases = buckets.withColumn("base", before("number", "group", order="bucket")).join(groups, ["number", "group"]).select(
+            "number", "bucket", (F.col("start") + F.col("base")).alias("base"))
         inside = F.coalesce(F.sum("size").over(until.partitionBy("number", "bucket").orderBy("doc_id")), F.lit(0))
         placed = rows.withColumn("inside", inside).join(bases, ["number", "bucket"])
         begin, width = F.col("base") + F.col("inside"), F.lit(self.block_words)
@@ -180,15 +207,28 @@ class Mix:
                 yield pa.RecordBatch.from_pydict({
                     "shard": batch["shard"], "number": batch["number"], "slot": batch["slot"], "block": block, "keep": keep})
 
-        draws = self.spark.createDataFrame(self.shards, "shard int, number int, first long, count long")
-        slots = draws.repartition("shard").select(
-            "shard", "number", F.explode(F.expr("sequence(first, first + count - 1)")).alias("slot"))
-        return slots.mapInArrow(run, "shard int, number int, slot long, block long, keep long")
+        draw = self.draw
+
+        def shares(batches):
+            """Shards come in order, so that a batch is one stretch of them."""
+            for batch in batches:
+                if batch.num_rows:
+                    ids = batch["id"].to_numpy()
+                    rows = [(shard, i, before[i], counts[i]) for shard, before, counts in draw.between(ids[0], ids[-1] + 1)
+                            for i in np.flatnonzero(counts)]
+                    columns = np.array(rows, np.int64).reshape(-1, 4).T
+                    yield pa.RecordBatch.from_pydict(dict(zip(("shard", "number", "first", "count"), columns)))
+
+        shards = self.spark.range(draw.shards).mapInArrow(shares, "shard long, number long, first long, count long")
+        slots = shards.select("shard", F.col("number").cast("int").alias("number"),
+                              F.explode(F.expr("sequence(first, first + count - 1)")).alias("slot"))
+        return slots.mapInArrow(run, "shard long, number int, slot long, block long, keep long")
 
     def placements(self) -> DataFrame:
         """The mix: per shard, source number and slot, the document words [first_word, first_word + words)."""
         taken = F.least(F.col("words"), F.col("keep") - F.col("place"))
-        return self._slots().join(self._pieces(), ["number", "block"]).where(taken > 0).select(
+        # The slots grow with the data, which a plan that starts from shard numbers does not show.
+        return self._slots().hint("merge").join(self._pieces(), ["number", "block"]).where(taken > 0).select(
             "shard", "number", "slot", "doc_id", "first_word", taken.alias("words"))
 
     def taken(self) -> DataFrame:
@@ -199,32 +239,39 @@ class Mix:
 
     def texts(self) -> DataFrame:
         """The mixed documents: a row per placed piece, with its text and the document's other columns."""
-        parts = self.placements().groupBy("doc_id").agg(
-            F.collect_list(F.struct("first_word", "words")).alias("parts")).select(F.col("doc_id").alias("mix_id"), "parts")
+        parts = self.placements().groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "words")).alias("parts"))
         columns = self.docs.columns
+        # A document is one column here, so that its own names cannot clash with others.
+        rows = self.docs.select("doc_id", F.struct(*columns).alias("doc"))
         # Repeated rows of a doc_id: the same one that document_sizes keeps.
-        single = self.docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select(F.col("doc_id").alias("twice"))
-        again = F.col("doc_id").eqNullSafe(F.col("twice"))
-        repeated = self.docs.join(single, again, "left_semi")
+        single = rows.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select(F.col("doc_id").alias("id"))
+        again = F.col("doc_id").eqNullSafe(F.col("id"))
+        words = F.size(F.split(F.trim("doc.text"), r"[ \t-\r]+"))
         chosen = F.row_number().over(Window.partitionBy("doc_id").orderBy(
-            F.col("source").cast("string").desc_nulls_last(), F.size(F.split(F.trim("text"), r"[ \t-\r]+")).desc(), "text"))
-        once = self.docs.join(single, again, "left_anti").unionByName(
-            repeated.withColumn("mix_turn", chosen).where("mix_turn = 1").select(*columns))
-        joined = once.join(parts, F.col("doc_id").eqNullSafe(F.col("mix_id"))).select(*columns, "parts")
+            F.col("doc.source").cast("string").desc_nulls_last(), words.desc(), "doc.text"))
+        once = rows.join(single, again, "left_anti").unionByName(
+            rows.join(single, again, "left_semi").withColumn("turn", chosen).where("turn = 1").drop("turn"))
+        joined = once.join(parts.withColumnRenamed("doc_id", "id"), again).select("doc", "parts")
+
+        def mixed(batch: pa.RecordBatch, parts: list) -> pa.RecordBatch:
+            origin, pieces = [], []
+            for i, (text, places) in enumerate(zip(batch["text"].to_pylist(), parts)):
+                for piece in cut_words((text or "").encode(), [(p["first_word"], p["words"]) for p in places]):
+                    origin.append(i)
+                    pieces.append(piece.decode())
+            rows = batch.take(pa.array(origin, pa.int64()))
+            rows = rows.set_column(columns.index("text"), "text", pa.array(pieces, batch.schema.field("text").type))
+            if "n_chars" in columns:
+                at = columns.index("n_chars")
+                rows = rows.set_column(at, "n_chars", pa.array([len(p) for p in pieces]).cast(rows.schema.field(at).type))
+            return rows
 
         def run(batches):
-            for batch in slices(batches):
-                origin, pieces = [], []
-                for i, (text, places) in enumerate(zip(batch["text"].to_pylist(), batch["parts"].to_pylist())):
-                    for piece in cut_words((text or "").encode(), [(p["first_word"], p["words"]) for p in places]):
-                        origin.append(i)
-                        pieces.append(piece.decode())
-                rows = batch.select(columns).take(pa.array(origin, pa.int64()))
-                rows = rows.set_column(columns.index("text"), "text", pa.array(pieces, batch.schema.field("text").type))
-                if "n_chars" in columns:
-                    at = columns.index("n_chars")
-                    rows = rows.set_column(at, "n_chars", pa.array([len(p) for p in pieces]).cast(rows.schema.field(at).type))
-                yield rows
+            for batch in batches:
+                at = 0
+                for part in slices([pa.RecordBatch.from_struct_array(batch["doc"])]):
+                    yield mixed(part, batch["parts"].slice(at, part.num_rows).to_pylist())
+                    at += part.num_rows
 
         return joined.mapInArrow(run, self.docs.schema)
 

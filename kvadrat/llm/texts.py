@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import new_run_path, ship_package
@@ -76,6 +76,13 @@ def fold_of(doc_id: int | None, modulus: int) -> int | None:
     return None if doc_id is None else zlib.crc32(str(doc_id).encode()) % modulus
 
 
+def within_bytes(rows: DataFrame, label: str, budget: int) -> DataFrame:
+    """Whole documents (doc_id, text, ``label``) in order of their id's hash, until ``budget`` bytes of a label are full."""
+    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id", "text")
+    before = F.sum(F.octet_length("text")).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return rows.withColumn("bytes_before", F.coalesce(before, F.lit(0))).where(F.col("bytes_before") < budget).drop("bytes_before")
+
+
 def stored_run(df: DataFrame, name: str) -> DataFrame:
     """Write a result to a fresh folder of the shared work area and read it back.
 

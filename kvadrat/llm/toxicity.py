@@ -28,13 +28,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .grams import WordTable, gram_rows
-from .texts import id_and_text, map_texts, texts_of
+from .texts import id_and_text, map_texts, texts_of, within_bytes
 
 BUCKETS = 1 << 17
 DIM = 8
 GRAMS = (3, 4, 5)
 MAX_TRAIN_DOCS = 3000
-MAX_TRAIN_BYTES = 60_000
+#: Bytes of text to learn each class from; the document that fills them is taken whole.
+TRAIN_BYTES = 8_000_000
 EPOCHS = 8
 BATCH_DOCS = 256
 RATE = 1.0
@@ -146,9 +147,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAIN_DOCS) -> T
     cuts = [int(min(1.0, max_docs / 2 / counts.get(x, 1)) * (1 << 40)) for x in (0, 1)]
     at = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
     sample = known.where(at < F.when(F.col("toxic") == 1, cuts[1]).otherwise(cuts[0]))
+    picked = id_and_text(docs).where("text IS NOT NULL").join(F.broadcast(sample), "doc_id").select("doc_id", "text", "toxic")
     rows = (
-        id_and_text(docs).where(F.octet_length("text") <= MAX_TRAIN_BYTES)
-        .join(F.broadcast(sample), "doc_id").select("doc_id", "text", "toxic").toArrow()
+        within_bytes(picked, "toxic", TRAIN_BYTES).toArrow()
         .sort_by([("doc_id", "ascending"), ("toxic", "ascending"), ("text", "ascending")])
     )
     toxic = rows["toxic"].to_numpy()
