@@ -129,6 +129,25 @@ class ShardDraw:
             ranges += [(middle, high, before + left, held - left), (low, middle, before, left)]
 
 
+@dataclass(frozen=True)
+class SlotPlaces:
+    """Where the slots of each source lie in its stream of words."""
+
+    plans: list[SourcePlan]
+    block_words: int
+    seed: int
+
+    def __call__(self, number: int, slot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Source block of each slot, and the words that may be taken of it."""
+        plan = self.plans[number]
+        epoch, turn = np.divmod(slot, plan.blocks)
+        # The short last block closes each epoch; the full ones are permuted.
+        block, full = turn.copy(), turn < plan.blocks - 1
+        block[full] = permuted(turn[full], plan.blocks - 1, epoch[full] * 1_000_003 + number * 7919 + self.seed)
+        rest = np.minimum(self.block_words, plan.wanted % plan.size - turn * self.block_words)
+        return block, np.where(epoch == plan.wanted // plan.size, rest, self.block_words)
+
+
 def document_sizes(docs: DataFrame) -> DataFrame:
     """doc_id, source and size in words; one row per doc_id."""
 
@@ -189,40 +208,22 @@ class Mix:
 
     def _slots(self) -> DataFrame:
         """Per slot of the mix: its shard, source block, and the words it may take of it."""
-        plans, width, seed = self.plans, self.block_words, self.seed
+        draw, places = self.draw, SlotPlaces(self.plans, self.block_words, self.seed)
 
         def run(batches):
-            for batch in batches:
-                number, slot = batch["number"].to_numpy(), batch["slot"].to_numpy()
-                block, keep = np.empty(len(slot), np.int64), np.empty(len(slot), np.int64)
-                for i in np.unique(number):
-                    plan, at = plans[i], np.flatnonzero(number == i)
-                    epoch, turn = np.divmod(slot[at], plan.blocks)
-                    # The short last block closes each epoch; the full ones are permuted.
-                    full = turn < plan.blocks - 1
-                    block[at] = turn
-                    block[at[full]] = permuted(turn[full], plan.blocks - 1, (epoch[full] * 1_000_003 + i * 7919 + seed))
-                    last = epoch == plan.wanted // plan.size
-                    keep[at] = np.where(last, np.minimum(width, plan.wanted % plan.size - turn * width), width)
-                yield pa.RecordBatch.from_pydict({
-                    "shard": batch["shard"], "number": batch["number"], "slot": batch["slot"], "block": block, "keep": keep})
-
-        draw = self.draw
-
-        def shares(batches):
             """Shards come in order, so that a batch is one stretch of them."""
             for batch in batches:
                 if batch.num_rows:
                     ids = batch["id"].to_numpy()
-                    rows = [(shard, i, before[i], counts[i]) for shard, before, counts in draw.between(ids[0], ids[-1] + 1)
-                            for i in np.flatnonzero(counts)]
-                    columns = np.array(rows, np.int64).reshape(-1, 4).T
-                    yield pa.RecordBatch.from_pydict(dict(zip(("shard", "number", "first", "count"), columns)))
+                    for shard, before, counts in draw.between(ids[0], ids[-1] + 1):
+                        for number in np.flatnonzero(counts):
+                            slot = np.arange(before[number], before[number] + counts[number])
+                            block, keep = places(number, slot)
+                            yield pa.RecordBatch.from_pydict({
+                                "shard": np.full(len(slot), shard), "number": np.full(len(slot), number, np.int32),
+                                "slot": slot, "block": block, "keep": keep})
 
-        shards = self.spark.range(draw.shards).mapInArrow(shares, "shard long, number long, first long, count long")
-        slots = shards.select("shard", F.col("number").cast("int").alias("number"),
-                              F.explode(F.expr("sequence(first, first + count - 1)")).alias("slot"))
-        return slots.mapInArrow(run, "shard long, number int, slot long, block long, keep long")
+        return self.spark.range(draw.shards).mapInArrow(run, "shard long, number int, slot long, block long, keep long")
 
     def placements(self) -> DataFrame:
         """The mix: per shard, source number and slot, the document words [first_word, first_word + words)."""
@@ -259,8 +260,9 @@ class Mix:
                 for piece in cut_words((text or "").encode(), [(p["first_word"], p["words"]) for p in places]):
                     origin.append(i)
                     pieces.append(piece.decode())
-            rows = batch.take(pa.array(origin, pa.int64()))
-            rows = rows.set_column(columns.index("text"), "text", pa.array(pieces, batch.schema.field("text").type))
+            kind = batch.schema.field("text").type
+            empty = batch.set_column(columns.index("text"), "text", pa.nulls(batch.num_rows, kind))
+            rows = empty.take(pa.array(origin, pa.int64())).set_column(columns.index("text"), "text", pa.array(pieces, kind))
             if "n_chars" in columns:
                 at = columns.index("n_chars")
                 rows = rows.set_column(at, "n_chars", pa.array([len(p) for p in pieces]).cast(rows.schema.field(at).type))
@@ -272,6 +274,7 @@ class Mix:
                 for part in slices([pa.RecordBatch.from_struct_array(batch["doc"])]):
                     yield mixed(part, batch["parts"].slice(at, part.num_rows).to_pylist())
                     at += part.num_rows
+            pa.default_memory_pool().release_unused()
 
         return joined.mapInArrow(run, self.docs.schema)
 

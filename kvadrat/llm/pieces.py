@@ -21,7 +21,7 @@ from .texts import Memo
 
 #: A space between two white-space characters, or at the end after one: no certain cut there.
 _UNCERTAIN = re.compile(r"[\s᠎​﻿] (?:[\s᠎​﻿]|\Z)")
-MEMO_SEGMENTS = 500_000
+MEMO_SEGMENTS = 250_000
 #: Latin letters, runs of marks (no apostrophe: it can open a contraction) and
 #: single line breaks are pieces for certain, whatever stands around them.
 _LETTERS, _MARKS = "[A-Za-zÀ-ÖØ-öø-ɏ]+", r"[!-&(-/:-@\[-`{-~]+"
@@ -71,7 +71,7 @@ class SegmentEncoder:
         self.space = self.letters[0x20]
         self.written = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.memo = Memo(self._segment, MEMO_SEGMENTS)
-        self.inner = Memo(self._piece)
+        self.inner = Memo(self._piece, MEMO_SEGMENTS // 4)
 
     def _library(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False) if texts else []

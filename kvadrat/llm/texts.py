@@ -18,7 +18,7 @@ from ..session import new_run_path, ship_package
 
 #: Rows and text bytes handled at once inside a task.
 SLICE_ROWS = 1000
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 4_000_000
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -62,6 +62,8 @@ def map_texts(docs: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBat
         for batch in slices(batches):
             out = function(batch)
             yield out if isinstance(out, pa.RecordBatch) else pa.RecordBatch.from_pydict(out)
+        # Workers live on for other stages; what this one took goes back now.
+        pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(run, schema)
 
