@@ -55,27 +55,24 @@ class Branch:
     Its reference count is the branches that go on from it plus the paths that end in it.
     """
 
-    __slots__ = ("before", "depth", "letter", "turn", "after", "ends")
+    __slots__ = ("before", "depth", "letter", "turn", "references")
 
     def __init__(self, before: Branch | None, letter: str, turn: tuple[str, str] | None):
         self.before, self.letter, self.turn = before, letter, turn
         self.depth = before.depth + 1 if before else 0
-        self.after: set[Branch] = set()
-        self.ends = 0
+        self.references = 0
 
     def hold(self) -> None:
-        self.ends += 1
         branch = self
-        while branch.before and branch not in branch.before.after:
-            branch.before.after.add(branch)
-            branch = branch.before
+        while branch:
+            branch.references += 1
+            branch = branch.before if branch.references == 1 else None
 
     def release(self) -> None:
-        self.ends -= 1
         branch = self
-        while branch.before and not branch.ends and not branch.after:
-            branch.before.after.discard(branch)
-            branch = branch.before
+        while branch:
+            branch.references -= 1
+            branch = None if branch.references else branch.before
 
 
 def sorts_before(one: Branch, other: Branch) -> bool:
@@ -104,11 +101,12 @@ class Repair:
 
     @staticmethod
     def _offer(best: dict, last: str, cost: int, before: Branch, letter: str, turn: tuple[str, str] | None) -> bool:
+        least, known = best.get(last, (None, None))
+        if known and cost > least:
+            return False
         branch = Branch(before, letter, turn)
-        if last in best:
-            least, known = best[last]
-            if cost > least or (cost == least and not sorts_before(branch, known)):
-                return False
+        if known and cost == least and not sorts_before(branch, known):
+            return False
         best[last] = (cost, branch)
         return True
 
@@ -149,8 +147,14 @@ class Repair:
         for _, branch in self.best.values():
             branch.release()
         self.best = best
-        while not self.root.ends and len(self.root.after) == 1:
-            self.root = self.root.after.pop()
+        ends = {branch for _, branch in best.values()}
+        if self.root.references > 1 or self.root in ends:
+            return
+        way = [next(iter(ends))]
+        while way[-1].before is not self.root:
+            way.append(way[-1].before)
+        while self.root.references == 1 and self.root not in ends:
+            self.root = way.pop()
             self.root.before = None
             self.emit(self.root.letter, self.root.turn)
 
