@@ -266,21 +266,24 @@ def approx_distinct_listings_per_search(cards: DataFrame) -> DataFrame:
     return cards.groupBy("base_url").agg(approx_distinct("item_url").alias("approx_urls"))
 
 
-def listing_price_history(chain: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Every price a listing was shown at on its search's result pages.
-
-    Reads all snapshots of the chain pages, not only the latest, so price
-    changes between fetches of a result page are kept.  One row per
-    (item_url, price) with the first and last fetch showing it and the number
-    of valid cards showing it; an aggregation, combined map-side.
-    """
+def shown_cards(chain: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Valid cards on all snapshots of the chain pages, not only the latest ones."""
     pages = chain.select("base_url", "url").distinct()
     # Stored URLs and copies collapsed by id let Spark split a page that was fetched very often.
     urls = cut_lineage(pages.select("url").distinct())
     snaps = parsed.join(urls, "url", "left_semi").dropDuplicates(["snapshot_id"])
-    shown = with_item_urls(page_cards(snaps).join(pages, "url"))
-    sightings = shown.where(F.col("reason").isNull()).select("item_url", "price", "fetched_at", "snapshot_id")
-    return sightings.groupBy("item_url", "price").agg(
+    return with_item_urls(page_cards(snaps).join(pages, "url")).where(F.col("reason").isNull())
+
+
+def listing_price_history(chain: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Every price a listing was shown at on its search's result pages.
+
+    Reads all snapshots of the chain pages, so price changes between fetches
+    of a result page are kept.  One row per (item_url, price) with the first
+    and last fetch showing it and the number of snapshots showing it; an
+    aggregation, combined map-side.
+    """
+    return shown_cards(chain, parsed).groupBy("item_url", "price").agg(
         F.min("fetched_at").alias("first_seen_at"),
         F.max("fetched_at").alias("last_seen_at"),
         F.countDistinct("snapshot_id").alias("snapshots"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import FULL_NUMBER
-from ..operators import attributes, cards, details, listings, snapshots
+from ..operators import attributes, cards, details, listings, market, snapshots
 from ..operators.locations import checked_point
 from ..session import new_run_path
 from ..sources.csv_sinks import read_listings_csv, write_listings_csv
@@ -320,3 +320,9 @@ def listing_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prices each listing was shown at across all fetches of its result pages."""
     crawl = Crawl(spark, tables_dir)
     return listings.listing_price_history(crawl.chain, crawl.parsed)
+
+
+def listing_online_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each listing stayed on the market: its periods online and their removals."""
+    crawl = Crawl(spark, tables_dir)
+    return market.online_periods(market.listing_events(crawl.details, crawl.chain, crawl.parsed, crawl.listing_cards))

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import graph, locations, roads, spatial
+from ..operators import graph, locations, market, roads, spatial, suggestions
 from ..session import new_run_path
 from ..sources.csv_sinks import read_roads_csv, write_roads_csv
 from ..storage import exists as storage_exists
@@ -93,6 +93,13 @@ def gazetteer_ambiguous_addresses(spark: SparkSession, tables_dir: str) -> DataF
     return locations.gazetteer_ambiguous_addresses(Network(spark, tables_dir).gazetteer)
 
 
+def address_suggestions(spark: SparkSession, tables_dir: str, max_distance: int = 2, k: int = 5) -> DataFrame:
+    """The closest gazetteer addresses for every address query that is not found, to correct misspelt requests."""
+    net = Network(spark, tables_dir)
+    asked = locations.geocode(locations.comma_address_queries(net.parsed_queries), net.gazetteer)
+    return suggestions.address_suggestions(asked.where("not found"), net.gazetteer, max_distance, k)
+
+
 def nodes_near_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     net = Network(spark, tables_dir)
     points = locations.located_points(net.points())
@@ -217,20 +224,31 @@ def listing_nearby_roads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spatial.box_report(points, net.located_edges, "item_url")
 
 
-def listing_site_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every listing with its price and area as numbers, its point and the streets around it."""
+def _listing_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every listing with its price and area as numbers and its point."""
     crawl = Crawl(spark, tables_dir)
     points = listing_points(spark, tables_dir, PLAIN_DECIMAL).select("item_url", "lat", "lon")
+    area = F.replace(F.col("attrs")[crawl.layout.area_key], F.lit(crawl.layout.area_unit), F.lit(""))
+    return crawl.listing_table.join(points, "item_url").select(
+        "item_url", "title", "address", amount(F.col("price")).alias("price"), amount(area).alias("area"), "lat", "lon")
+
+
+def listing_site_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every listing with its price and area as numbers, its point and the streets around it."""
     streets = listing_nearby_roads(spark, tables_dir).groupBy("item_url").agg(
         F.count("*").alias("edges"), F.sum("length").alias("length"))
-    area = F.replace(F.col("attrs")[crawl.layout.area_key], F.lit(crawl.layout.area_unit), F.lit(""))
     has_point = F.col("lat").isNotNull()
-    return crawl.listing_table.join(points, "item_url").join(streets, "item_url", "left").select(
-        "item_url", "title", "address", amount(F.col("price")).alias("price"), amount(area).alias("area"), "lat", "lon",
+    return _listing_sites(spark, tables_dir).join(streets, "item_url", "left").select(
+        "item_url", "title", "address", "price", "area", "lat", "lon",
         F.when(has_point, F.coalesce("edges", F.lit(0))).alias("street_edges"),
         F.when(has_point, F.coalesce("length", F.lit(0.0))).alias("street_length"))
 
 
+def listing_rent_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listing's rent per square metre against the median of the listings around it."""
+    return market.rent_comparison(_listing_sites(spark, tables_dir))
+
+
 def listings_near_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listings in the 1000 m box around each location query, with their distance."""
     places = listing_points(spark, tables_dir).where("status = 'ok'").select("item_url", "lat", "lon").join(
