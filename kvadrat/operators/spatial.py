@@ -27,8 +27,9 @@ CELL_DEG = 0.01
 EDGES_AT_ONCE = 200_000
 
 
-def _cell(value: F.Column) -> F.Column:
-    return F.floor(value / F.lit(CELL_DEG)).cast("long")
+def _cell(value: F.Column, dist_m: float = BOX_DIST_M) -> F.Column:
+    """Grid cell of a coordinate; cells grow with the boxes, so a box always overlaps few of them."""
+    return F.floor(value / F.lit(CELL_DEG * max(1.0, dist_m / BOX_DIST_M))).cast("long")
 
 
 def _boxes(points: DataFrame, key: list[str], dist_m: float) -> DataFrame:
@@ -46,8 +47,8 @@ def _boxes(points: DataFrame, key: list[str], dist_m: float) -> DataFrame:
     cols = list(dict.fromkeys([*key, "lat", "lon"]))
     return points.select(
         *cols, dlon.alias("dlon"),
-        F.explode(F.sequence(_cell(lat_lo), _cell(lat_hi))).alias("cy"),
-        _cell(lon_lo).alias("cx_lo"), _cell(lon_hi).alias("cx_hi"),
+        F.explode(F.sequence(_cell(lat_lo, dist_m), _cell(lat_hi, dist_m))).alias("cy"),
+        _cell(lon_lo, dist_m).alias("cx_lo"), _cell(lon_hi, dist_m).alias("cx_hi"),
     ).select(*cols, "dlon", "cy", F.explode(F.sequence("cx_lo", "cx_hi")).alias("cx"))
 
 
@@ -64,7 +65,7 @@ def nodes_in_boxes(points: DataFrame, nodes: DataFrame, key: list[str], dist_m:
     """
     gridded = nodes.select(
         "node_id", F.col("lat").alias("n_lat"), F.col("lon").alias("n_lon"),
-        _cell(F.col("lat")).alias("cy"), _cell(F.col("lon")).alias("cx"),
+        _cell(F.col("lat"), dist_m).alias("cy"), _cell(F.col("lon"), dist_m).alias("cx"),
     )
     return _boxes(points, key, dist_m).join(gridded, ["cy", "cx"]).where(
         _inside("n_lat", "n_lon", dist_m)
@@ -80,7 +81,7 @@ def places_in_boxes(points: DataFrame, places: DataFrame, key: str, dist_m: floa
     columns = [c for c in places.columns if c not in ("lat", "lon")]
     gridded = places.select(
         *columns, F.col("lat").alias("n_lat"), F.col("lon").alias("n_lon"),
-        _cell(F.col("lat")).alias("cy"), _cell(F.col("lon")).alias("cx"),
+        _cell(F.col("lat"), dist_m).alias("cy"), _cell(F.col("lon"), dist_m).alias("cx"),
     )
     distance = haversine_m(F.col("lat"), F.col("lon"), F.col("n_lat"), F.col("n_lon"))
     return _boxes(points, [key], dist_m).join(gridded, ["cy", "cx"]).where(
@@ -105,7 +106,8 @@ def edges_in_boxes(points: DataFrame, located_edges: DataFrame, key: list[str],
     single grid join on the cell of u, with both ends tested in the filter,
     finds them.
     """
-    gridded = located_edges.withColumn("cy", _cell(F.col("u_lat"))).withColumn("cx", _cell(F.col("u_lon")))
+    gridded = located_edges.withColumn("cy", _cell(F.col("u_lat"), dist_m)).withColumn(
+        "cx", _cell(F.col("u_lon"), dist_m))
     joined = _boxes(points, key, dist_m).join(gridded, ["cy", "cx"])
     keep = _inside("u_lat", "u_lon", dist_m) & _inside("v_lat", "v_lon", dist_m)
     drop = ["cy", "cx", "dlon", "u_lat", "u_lon", "v_lat", "v_lon"] + [c for c in ("lat", "lon") if c not in key]

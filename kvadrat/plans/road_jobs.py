@@ -13,10 +13,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import graph, locations, market, roads, spatial, suggestions
+from ..operators import graph, locations, market, roads, routing, spatial, suggestions
 from ..session import new_run_path
 from ..sources.csv_sinks import read_roads_csv, write_roads_csv
-from ..storage import exists as storage_exists
+from ..storage import exists as storage_exists, written
 from ..functions.text import PLAIN_DECIMAL, amount
 from .crawl import Crawl
 from .listing_jobs import listing_points
@@ -256,3 +256,31 @@ def listings_near_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     queries = locations.located_points(Network(spark, tables_dir).points())
     return spatial.places_in_boxes(queries, places, "query_id").select(
         "query_id", "item_url", "distance", "title", "price", "address")
+
+
+def street_traffic_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which streets around each location carry the most through traffic.
+
+    One trip is driven between all nodes of the street report, over the shortest routes inside it.
+    """
+    net = Network(spark, tables_dir)
+    distinct, mapping = spatial.dedupe_points(locations.located_points(net.points()), "query_id")
+    report = spatial.box_report(distinct.withColumn("point", F.struct("lat", "lon")), net.located_edges, "point")
+    busy = routing.traffic_estimate(report.select("point.*", "u", "v", "edge_key", "name", "length", "highway"))
+    return mapping.join(busy, ["lat", "lon"]).drop("lat", "lon")
+
+
+def listing_drive_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Driving distance from each location query to every listing around it, one-way streets respected."""
+    net = Network(spark, tables_dir)
+    nodes = road_network_components(spark, tables_dir).join(net.nodes.select("node_id", "lat", "lon"), "node_id")
+    nodes = written(nodes, "network-nodes")
+    listings = listing_points(spark, tables_dir).where("status = 'ok'").select("item_url", "lat", "lon")
+    starts = routing.nearest_nodes(locations.located_points(net.points()), "query_id", nodes)
+    goals = routing.nearest_nodes(listings, "item_url", nodes)
+    near = written(listings_near_location(spark, tables_dir).select("query_id", "item_url").join(
+        starts.withColumnRenamed("node_id", "from_node"), "query_id", "left").join(
+        goals.withColumnRenamed("node_id", "to_node"), "item_url", "left"), "drives")
+    routes = routing.drive_distances(near.where("from_node is not null and to_node is not null"), net.directed, nodes)
+    return near.join(routes, ["from_node", "to_node"], "left").select(
+        "query_id", "item_url", "from_node", "to_node", "drive_distance")
