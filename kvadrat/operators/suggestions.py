@@ -25,12 +25,19 @@ def _shortened(text: Column) -> Column:
 
 
 def _forms(texts: DataFrame, column: str, max_distance: int) -> DataFrame:
-    """``column`` with a hash of each of its forms with up to ``max_distance`` characters left out."""
+    """``column`` with a hash of each of its forms with up to ``max_distance`` characters left out.
+
+    A text has hundreds of forms, which Spark does not foresee when it plans a
+    join.  So they are stored: the join is then planned by their real size.
+    """
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     level = forms = F.array(column)
     for _ in range(max_distance):
         level = F.array_distinct(F.flatten(F.transform(level, _shortened)))
         forms = F.array_union(forms, level)
-    return texts.select(column, F.explode(F.transform(forms, lambda t: F.xxhash64(t))).alias("form"))
+    shortened = texts.select(column).repartition(tasks, column).select(
+        column, F.explode(F.transform(forms, lambda t: F.xxhash64(t))).alias("form"))
+    return written(shortened, "shortened-texts")
 
 
 def address_suggestions(unknown: DataFrame, gazetteer: DataFrame, max_distance: int = 2, k: int = 5) -> DataFrame:

@@ -99,3 +99,10 @@ def test_suggestions_for_unknown_queries(spark, mid_dir):
     found = {r["query_id"]: r["found"] for r in road_jobs.geocode_with_comma_addresses(spark, mid_dir).collect()}
     got = road_jobs.address_suggestions(spark, mid_dir).collect()
     assert got and all(not found[r["query_id"]] and 1 <= r["distance"] <= 2 for r in got)
+
+
+def test_shortened_addresses_are_stored_before_a_join(spark):
+    # Spark takes hundreds of forms for each address for a few rows unless they are stored, and sends them all to the driver.
+    texts = spark.createDataFrame([("кагуволь улица песчаная 1",)], "address string")
+    forms = suggestions._forms(texts, "address", 2)
+    assert forms.inputFiles() and forms.count() > 250
