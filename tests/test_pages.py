@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 
 from kvadrat import schemas
+from kvadrat.layout import DEFAULT_LAYOUT
 from kvadrat.operators import cards, details, snapshots
 from kvadrat.plans import listing_jobs
 
@@ -159,3 +161,14 @@ def test_malformed_links_reject_the_card_and_end_the_chain(spark, tmp_path):
     links = {(r["page_no"], r["card_pos"]): r["item_url"] for r in listing_jobs.resolved_card_links(spark, str(tmp_path)).collect()}
     assert len(links) == 3 and links[1, 1] is None
     assert listing_jobs.listing_price_history(spark, str(tmp_path)).where("item_url IS NULL").count() == 0
+
+
+def test_pages_are_parsed_a_few_at_a_time():
+    # Thousands of pages can come at once; their fields must not all be held together.
+    n = 2 * snapshots.PAGES_AT_ONCE + 1
+    pages = pa.RecordBatch.from_pydict({
+        "snapshot_id": pa.array(range(n), pa.int64()), "url": ["u"] * n, "fetched_at": pa.array([0] * n, pa.timestamp("us", "UTC")),
+        "status": pa.array([200] * n, pa.int32()), "html": ["<p>x</p>", None, " "] * (n // 3) + ["<p>"] * (n % 3)})
+    parts = list(snapshots.parsed_batches([pages], DEFAULT_LAYOUT))
+    assert [p.num_rows for p in parts] == [snapshots.PAGES_AT_ONCE] * 2 + [1]
+    assert [i for p in parts for i in p["snapshot_id"].to_pylist()] == list(range(n))
