@@ -81,6 +81,22 @@ def test_listing_price_history(spark, case):
     assert_same_rows(rows_of(listing_jobs.listing_price_history(spark, tables)), _sorted(ref.price_history_rows()))
 
 
+def test_chain_walk_keeps_links_off_the_driver(spark):
+    from kvadrat.operators.pagination import follow_pagination
+
+    # Made-up chain of three pages.
+    links = spark.createDataFrame([(f"p{i}", False, 1, f"p{i + 1}" if i < 3 else None) for i in range(1, 4)],
+                                  "url string, html_null boolean, n_cards int, next_url string")
+    seeds = spark.createDataFrame([("p1",)], "base_url string")
+    limit = "spark.sql.maxBroadcastTableSize"
+    spark.conf.set(limit, "1b")  # any broadcast fails
+    try:
+        found = sorted((r["page_no"], r["url"], r["stop_reason"]) for r in follow_pagination(seeds, links).collect())
+    finally:
+        spark.conf.unset(limit)
+    assert found == [(1, "p1", None), (2, "p2", None), (3, "p3", "last_page")]
+
+
 def test_chain_stops_at_cycles_missing_pages_and_max_pages(spark):
     from kvadrat.operators.pagination import follow_pagination
 
