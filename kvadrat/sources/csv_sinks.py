@@ -5,7 +5,9 @@ are written untrimmed with quotes doubled, so commas, quotes, newlines and
 Cyrillic text survive a round trip, and null stays apart from the empty
 string.  The listings file starts with a UTF-8
 byte-order mark (for spreadsheet tools); the roads file has none.  Output is
-a folder of part files, as Spark writes it; each part carries the header.
+a folder of part files, as Spark writes it; each part carries the header and
+holds ``ROWS_PER_FILE`` rows at most, since a file whose values may contain
+newlines is read back by a single task.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from pyspark.sql import types as T
 
 BOM = "﻿"
 
+ROWS_PER_FILE = 100_000
+
 # Null is written as an empty field and an empty string as "" (quoted), so
 # the two stay distinct in the file.
 _CSV_OPTIONS = {
@@ -39,7 +43,8 @@ def _write(df: DataFrame, path: str, single_file: bool = False) -> bool:
     if single_file:
         # Opt-in for small exports that a person opens; one task writes it.
         df = df.coalesce(1)
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    rows = 0 if single_file else ROWS_PER_FILE
+    df.write.mode("overwrite").options(**_CSV_OPTIONS, maxRecordsPerFile=rows).csv(path)
     return True
 
 

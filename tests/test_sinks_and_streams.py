@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, data_dir, rows_of
 from kvadrat.plans import listing_jobs
+from kvadrat.sources import csv_sinks
 from kvadrat.sources.csv_sinks import (read_listings_csv, read_roads_csv, write_listings_csv,
                                        write_roads_csv)
 from kvadrat.streaming import jobs as stream_jobs
@@ -52,6 +53,18 @@ def test_roads_csv_without_bom_and_empty_skipped(spark):
     assert not os.path.exists(f"{out}/none")
 
 
+def test_csv_files_are_bounded(spark, monkeypatch):
+    monkeypatch.setattr(csv_sinks, "ROWS_PER_FILE", 10, raising=False)
+    out = tempfile.mkdtemp(prefix="run-")
+    df = spark.range(35).coalesce(1).selectExpr(
+        "id query_id", "id u", "id v", "0 edge_key", "'a\\nb' name", "1.5D length", "'primary' highway")
+    assert write_roads_csv(df, f"{out}/roads")
+    assert len(glob.glob(f"{out}/roads/part-*")) == 4
+    assert rows_of(read_roads_csv(spark, f"{out}/roads")) == rows_of(df)
+    assert write_roads_csv(df, f"{out}/one", single_file=True)
+    assert len(glob.glob(f"{out}/one/part-*")) == 1
+
+
 def _split_table(src: str, out_dir: str, parts: int, reverse: bool = False) -> str:
     """Copy a table into several files (late rows first when reversed)."""
     table = pq.read_table(src)
