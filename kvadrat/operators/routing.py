@@ -148,7 +148,10 @@ def drive_distances(pairs: DataFrame, edges: DataFrame, nodes: DataFrame, dist_m
     it cannot prove is searched again in a box twice as large, so nearly all
     searches stay small and no task ever needs the whole network for them.
     """
-    ship_package(pairs.sparkSession)
+    spark = pairs.sparkSession
+    ship_package(spark)
+    # A search takes far longer than its streets take room, so Spark, which goes by size, would put all into few tasks.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     place = nodes.select("node_id", "lat", "lon")
     at = lambda end, out: edges.select("u", "v", "length", F.lit(out).alias("out")).join(
         place.withColumnRenamed("node_id", end), end).select("u", "v", "length", "out", "lat", "lon")
@@ -157,8 +160,9 @@ def drive_distances(pairs: DataFrame, edges: DataFrame, nodes: DataFrame, dist_m
     while True:
         starts = open_pairs.select(F.col("from_node").alias("node_id")).distinct().join(place, "node_id").select(
             F.col("node_id").alias("start"), "lat", "lon")
-        around = places_in_boxes(starts, ends, "start", dist_m).drop("distance")
-        found = cut_lineage(around.groupBy("start").cogroup(open_pairs.groupBy("from_node")).applyInPandas(
+        around = places_in_boxes(starts, ends, "start", dist_m).drop("distance").repartition(parts, "start")
+        asked = open_pairs.repartition(parts, "from_node")
+        found = cut_lineage(around.groupBy("start").cogroup(asked.groupBy("from_node")).applyInPandas(
             _settle, "from_node long, to_node long, drive_distance double, proven boolean"))
         proven = found.where("proven").drop("proven")
         done = proven if done is None else done.unionByName(proven)

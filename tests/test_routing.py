@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import data_dir
 from kvadrat.operators import routing
@@ -89,6 +90,17 @@ def test_distances_grow_their_surroundings(spark):
     assert {(r[0], r[1]): r[2] for r in got} == {pair: best.get(pair) for pair in pairs}
 
 
+def test_route_searches_are_dealt_over_tasks(spark):
+    # Made-up street of 60 places.
+    places = [(i, 50.0, 10.0 + i / 10000) for i in range(60)]
+    got = routing.drive_distances(
+        spark.createDataFrame([(i, 59) for i in range(60)], "from_node long, to_node long"),
+        spark.createDataFrame([(i, i + 1, 7.0) for i in range(59)], "u long, v long, length double"),
+        spark.createDataFrame(places, "node_id long, lat double, lon double"))
+    assert got.select(F.spark_partition_id()).distinct().count() > 1
+    assert {r["from_node"]: r["drive_distance"] for r in got.collect()} == {i: 7.0 * (59 - i) for i in range(60)}
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_drive_distances_of_the_crawl(spark, scale):
     tables = data_dir(scale)
