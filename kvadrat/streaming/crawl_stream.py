@@ -159,7 +159,9 @@ class CrawlStream:
             resolve_links(F.col("url"), F.col("next_href")).alias("next_url"),
         )
         chain = pagination.follow_pagination(self.searches, links, self.max_pages)
-        on_chain = chain.select("base_url", "url").join(cards.page_cards(pages), "url")
+        # Spark would judge the stored cards by the size of their packed files and
+        # broadcast them, which takes the cards of all pages to the driver.
+        on_chain = chain.select("base_url", "url").join(cards.page_cards(pages).hint("merge"), "url")
         return cards.with_item_urls(on_chain).where(F.col("reason").isNull()).select("item_url").distinct()
 
     def listing_state(self) -> DataFrame:

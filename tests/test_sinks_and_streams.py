@@ -117,6 +117,17 @@ def test_crawl_stream_in_two_runs_with_new_files(spark, small_dir):
     assert_same_rows(rows_of(resumed.listing_state()), rows_of(batch))
 
 
+def test_crawl_stream_keeps_cards_off_the_driver(spark, small_dir):
+    stream = stream_jobs.crawl_stream(spark, small_dir)
+    limit = "spark.sql.maxBroadcastTableSize"
+    spark.conf.set(limit, "1b")  # any broadcast fails
+    try:
+        found = {r["item_url"] for r in stream.listing_urls().collect()}
+    finally:
+        spark.conf.unset(limit)
+    assert found and found == {r["item_url"] for r in listing_jobs.listing_cards(spark, small_dir).collect()}
+
+
 def test_crawl_health_counts_replays_once(spark, small_dir):
     work = tempfile.mkdtemp(prefix="run-")
     source = tempfile.mkdtemp(prefix="run-")
